@@ -63,11 +63,13 @@ def carry_before(
     width: int = BLOCK_WIDTH,
     span: tuple[int, int] | None = None,
     block: str | None = None,
+    ties: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add one column per spec holding the state just before each row.
 
     ``span`` is the (min, max) of ``order``; it is computed when not given. ``block``
     names an existing column equal to ``order div width`` (reused to avoid a shuffle).
+    ``ties`` are further columns ordering rows that share an ``order`` value.
     """
     lo, hi = span if span is not None else order_span(df, order)
     made: list[str] = []
@@ -93,7 +95,7 @@ def carry_before(
             block = f"_lvl_{order}"
             df = df.withColumn(block, F.expr(f"`{order}` div {width}"))
         parts = [key, block]
-    w = Window.partitionBy(*parts).orderBy(order)
+    w = Window.partitionBy(*parts).orderBy(order, *ties)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumns({n(s, "cum"): F.sum(n(s, "a")).over(incl) for s in specs})
@@ -117,7 +119,7 @@ def carry_before(
         for s in specs:
             aggs += [
                 F.bool_or(n(s, "r")).alias(n(s, "anyreset")),
-                F.max(F.when(F.col(n(s, "r")), F.struct(F.col(order), F.col(n(s, "k")).alias("k"))))["k"].alias(
+                F.max(F.when(F.col(n(s, "r")), F.struct(F.col(order), *[F.col(t) for t in ties], F.col(n(s, "k")).alias("k"))))["k"].alias(
                     n(s, "kl")
                 ),
                 F.sum(n(s, "a")).alias(n(s, "total")),

@@ -329,14 +329,11 @@ def char_count_block() -> FeatureBlock:
     return FeatureBlock(b, aggs, outs)
 
 
-def _equals(k: int):
-    return lambda x: x == F.lit(k)
-
-
 def word_length_block(max_len: int = 15, log: bool = True, prefix: str = "wl_") -> FeatureBlock:
     """Counts of words of each length 1..K in the text stream joined without separator."""
     b = "wl"
-    aggs = {_a(b, str(k)): F.sum(F.size(F.filter("word_lengths", _equals(k)))) for k in range(1, max_len + 1)}
+    w = F.col("word_lengths")
+    aggs = {_a(b, str(k)): F.sum(F.size(w) - F.size(F.array_remove(w, k))) for k in range(1, max_len + 1)}
     outs = {}
     for k in range(1, max_len + 1):
         cnt = F.coalesce(F.col(_a(b, str(k))), F.lit(0)).cast("long")

@@ -329,9 +329,9 @@ def char_count_block() -> FeatureBlock:
     return FeatureBlock(b, aggs, outs)
 
 
-def word_length_block(max_len: int = 15, log: bool = True, prefix: str = "wl_") -> FeatureBlock:
+def word_length_block(max_len: int = 15, log: bool = True, prefix: str = "wl_", name: str = "wl") -> FeatureBlock:
     """Counts of words of each length 1..K in the text stream joined without separator."""
-    b = "wl"
+    b = name
     w = F.col("word_lengths")
     aggs = {_a(b, str(k)): F.sum(F.size(w) - F.size(F.array_remove(w, k))) for k in range(1, max_len + 1)}
     outs = {}
@@ -480,6 +480,13 @@ def event_combo_block() -> FeatureBlock:
     )
 
 
+def select_outputs(block: FeatureBlock, names: list[str], rename: dict[str, str] | None = None) -> FeatureBlock:
+    """The same block keeping only some of its feature columns (optionally renamed)."""
+    rename = rename or {}
+    outs = {rename.get(n, n): block.outputs[n] for n in names}
+    return FeatureBlock(block.name, block.aggs, outs, block.steps, block.words, block.single_q, block.distinct)
+
+
 # --------------------------------------------------------------------------- assembly
 
 

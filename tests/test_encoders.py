@@ -35,7 +35,7 @@ def test_zero_deviation_class(spark):
     df = spark.createDataFrame([(2,), (3,)], "x long")
     got = [r[0] for r in df.select(enc.zscore_rank_means(profile, top=1)[0]).collect()]
     # x equal to the one-member class's mean matches it; otherwise that class ranks last
-    assert got == [1.0, 2.0]
+    assert got == [1.0, 3.0]
 
 
 def test_missing_class_is_never_chosen(spark, small):

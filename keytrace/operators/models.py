@@ -98,49 +98,71 @@ def elastic_net(alpha: float, l1_ratio: float, label_sd: float) -> MLlibRegresso
     )
 
 
-# --------------------------------------------------------------------------- data-parallel training
+def _with_prediction(df: DataFrame):
+    from pyspark.sql.types import DoubleType, StructField, StructType
 
+    return StructType(list(df.schema.fields) + [StructField("prediction", DoubleType())])
 
-def _partition_gradients(df: DataFrame, columns: list[str], grad_fn, params_bc) -> np.ndarray:
-    """Sum over partitions of ``grad_fn(params, X, y)`` -> flat array (gradient..., loss, n)."""
-    import pandas as pd
 
-    def part(batches):
-        acc = None
-        for b in batches:
-            X = b[columns].to_numpy(dtype="float64")
-            y = b["label"].to_numpy(dtype="float64")
-            g = grad_fn(params_bc.value, X, y)
-            acc = g if acc is None else acc + g
-        if acc is not None:
-            yield pd.DataFrame({"g": [acc.tolist()]})
+# --------------------------------------------------------------------------- data-parallel training
 
-    rows = df.select(*columns, "label").mapInPandas(part, "g array<double>").collect()
-    return np.sum([np.asarray(r["g"]) for r in rows], axis=0)
+# Rows per partition of the cached training data of the data-parallel optimisers.
+ROWS_PER_PARTITION = 200_000
 
 
 def adam_fit(df: DataFrame, columns: list[str], grad_fn, params: np.ndarray, steps: int, lr: float,
-             extra_grad=None) -> np.ndarray:
-    """Full-batch Adam where every step's gradient is one distributed pass over ``df``."""
+             extra_grad=None, local_steps: int = 10) -> np.ndarray:
+    """Adam on the mean loss of ``df``, trained data-parallel.
+
+    Each Spark job broadcasts the parameters and the optimiser state; every task takes
+    up to ``local_steps`` full-batch Adam steps on its own partition and returns them
+    with its row count; the driver averages by rows (model averaging). With a single
+    partition this is exactly full-batch Adam. ``grad_fn(params, X, y)`` returns the
+    summed gradient followed by (loss, n); ``extra_grad(params, n)`` adds a penalty.
+    """
+    import pandas as pd
+
     sc = df.sparkSession.sparkContext
-    m, v = np.zeros_like(params), np.zeros_like(params)
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    data = df.select(*columns, "label").cache()
+    data = df.select(*columns, "label")
+    # enough partitions to spread the rows, few enough that a step is not all scheduling
+    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(data.count() / ROWS_PER_PARTITION)))
+    data = data.repartition(parts).cache()
+    k = len(params)
+    state = np.concatenate([params, np.zeros(k), np.zeros(k)])
+    t, b1, b2, eps = 0, 0.9, 0.999, 1e-8
     try:
-        for t in range(1, steps + 1):
-            bc = sc.broadcast(params)
-            tot = _partition_gradients(data, columns, grad_fn, bc)
+        while t < steps:
+            run = min(local_steps, steps - t)
+            bc = sc.broadcast((state, t, run))
+
+            def part(batches, bc=bc):
+                frames = list(batches)
+                if not frames:
+                    return
+                st, t0, n_steps = bc.value
+                X = np.concatenate([f[columns].to_numpy(dtype="float64") for f in frames])
+                y = np.concatenate([f["label"].to_numpy(dtype="float64") for f in frames])
+                p, m, v = st[:k].copy(), st[k : 2 * k].copy(), st[2 * k :].copy()
+                for i in range(1, n_steps + 1):
+                    tot = grad_fn(p, X, y)
+                    n = max(tot[-1], 1.0)
+                    g = tot[:-2] / n
+                    if extra_grad is not None:
+                        g = g + extra_grad(p, n)
+                    m = b1 * m + (1 - b1) * g
+                    v = b2 * v + (1 - b2) * g * g
+                    tt = t0 + i
+                    p = p - lr * (m / (1 - b1**tt)) / (np.sqrt(v / (1 - b2**tt)) + eps)
+                yield pd.DataFrame({"s": [np.concatenate([p, m, v]).tolist()], "n": [float(len(y))]})
+
+            rows = data.mapInPandas(part, "s array<double>, n double").collect()
             bc.unpersist()
-            n = max(tot[-1], 1.0)
-            g = tot[:-2] / n
-            if extra_grad is not None:
-                g = g + extra_grad(params, n)
-            m = b1 * m + (1 - b1) * g
-            v = b2 * v + (1 - b2) * g * g
-            params = params - lr * (m / (1 - b1**t)) / (np.sqrt(v / (1 - b2**t)) + eps)
+            total = sum(r["n"] for r in rows)
+            state = sum(np.asarray(r["s"]) * r["n"] for r in rows) / total
+            t += run
     finally:
         data.unpersist()
-    return params
+    return state[:k]
 
 
 @dataclass
@@ -156,8 +178,14 @@ class KernelRegressor:
     columns: list[str] = field(default_factory=list)
     state: dict = field(default_factory=dict)
 
-    def _phi(self, X, W, b):
-        return np.sqrt(2.0 / W.shape[1]) * np.cos(X @ W + b)
+    @staticmethod
+    def _features_fn():
+        """Random Fourier features, as a function shipped by value to the tasks."""
+
+        def phi(X, W, b):
+            return np.sqrt(2.0 / W.shape[1]) * np.cos(X @ W + b)
+
+        return phi
 
     def fit(self, df: DataFrame, columns: list[str]) -> "KernelRegressor":
         self.columns = list(columns)
@@ -171,7 +199,7 @@ class KernelRegressor:
         rng = np.random.default_rng(self.seed)
         W = rng.normal(0.0, math.sqrt(2 * gamma), size=(d, self.n_features))
         b = rng.uniform(0, 2 * math.pi, size=self.n_features)
-        eps, phi = self.epsilon, self._phi
+        eps, phi = self.epsilon, self._features_fn()
 
         def grad(params, X, y):
             Z = phi((X - mu) / sd, W, b)
@@ -194,7 +222,7 @@ class KernelRegressor:
     def predict(self, df: DataFrame) -> DataFrame:
         import pandas as pd
 
-        st, cols, phi = self.state, self.columns, self._phi
+        st, cols, phi = self.state, self.columns, self._features_fn()
         mu, sd, W, b, w = (np.asarray(st[k]) for k in ("mu", "sd", "W", "b", "w"))
 
         def part(batches):
@@ -204,8 +232,7 @@ class KernelRegressor:
                 out["prediction"] = phi((X - mu) / sd, W, b) @ w[:-1] + w[-1]
                 yield out
 
-        schema = df.schema.add("prediction", "double")
-        return df.mapInPandas(part, schema)
+        return df.mapInPandas(part, _with_prediction(df))
 
 
 @dataclass
@@ -216,6 +243,7 @@ class MLPRegressor:
     epochs: int = 150
     lr: float = 0.01
     seed: int = 5
+    weight_decay: float = 0.0
     columns: list[str] = field(default_factory=list)
     weights: list = field(default_factory=list)
 
@@ -224,15 +252,20 @@ class MLPRegressor:
         return [(sizes[i], sizes[i + 1]) for i in range(len(sizes) - 1)]
 
     @staticmethod
-    def _unpack(params, shapes):
-        out, k = [], 0
-        for a, b in shapes:
-            W = params[k : k + a * b].reshape(a, b)
-            k += a * b
-            c = params[k : k + b]
-            k += b
-            out.append((W, c))
-        return out
+    def _unpack_fn():
+        """Flat parameter vector -> [(W, c), ...], as a function shipped by value to the tasks."""
+
+        def unpack(params, shapes):
+            out, k = [], 0
+            for a, b in shapes:
+                W = params[k : k + a * b].reshape(a, b)
+                k += a * b
+                c = params[k : k + b]
+                k += b
+                out.append((W, c))
+            return out
+
+        return unpack
 
     def fit(self, df: DataFrame, columns: list[str]) -> "MLPRegressor":
         self.columns = list(columns)
@@ -241,7 +274,7 @@ class MLPRegressor:
         init = []
         for a, b in shapes:
             init += [rng.normal(0, math.sqrt(2.0 / a), size=a * b), np.zeros(b)]
-        unpack = self._unpack
+        unpack = self._unpack_fn()
 
         def grad(params, X, y):
             layers = unpack(params, shapes)
@@ -265,7 +298,12 @@ class MLPRegressor:
                 flat += [gW.ravel(), gc]
             return np.concatenate(flat + [[float((r * r).sum()), float(len(y))]])
 
-        params = adam_fit(df, columns, grad, np.concatenate(init), self.epochs, self.lr)
+        decay = self.weight_decay
+
+        def l2(params, n):
+            return decay * params
+
+        params = adam_fit(df, columns, grad, np.concatenate(init), self.epochs, self.lr, l2 if decay else None)
         self.weights = [(W.tolist(), c.tolist()) for W, c in unpack(params, shapes)]
         return self
 
@@ -284,7 +322,7 @@ class MLPRegressor:
                 out["prediction"] = h[:, 0]
                 yield out
 
-        return df.mapInPandas(part, df.schema.add("prediction", "double"))
+        return df.mapInPandas(part, _with_prediction(df))
 
 
 # --------------------------------------------------------------------------- ensembles

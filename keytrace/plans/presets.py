@@ -84,10 +84,12 @@ class FittedFeaturizer:
         mp = enc.MomentProfile(RAW_WORD, self.moment_profile["moments"], {})
         return ap, mp
 
-    def raw(self, logs: DataFrame) -> DataFrame:
-        """Unscaled preset columns for every session of ``logs`` (NULLs kept)."""
-        spark = logs.sparkSession
-        base = fb.session_features(logs, _full_blocks())
+    def raw(self, logs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+        """Unscaled preset columns for every session of ``logs`` (NULLs kept).
+
+        ``blocks`` may pass the already computed block features of these logs.
+        """
+        base = blocks if blocks is not None else block_features(logs)
         ap, mp = self._profiles()
         ranked = enc.ranked_scores(F.col("fits"))
         base = enc.with_chisq_fits(base, ap, 1).withColumn("act_chisq", enc.mean_of_ranks(ranked, [1, 2, 3], False))
@@ -106,9 +108,9 @@ class FittedFeaturizer:
         keep = ["id"] + preset_columns(self.vocab_down, self.vocab_up)
         return base.select(*keep)
 
-    def transform(self, logs: DataFrame) -> DataFrame:
+    def transform(self, logs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
         """Imputed and scaled preset columns, one row per session."""
-        raw = self.raw(logs)
+        raw = self.raw(logs, blocks)
         return raw.select(
             "id",
             *[
@@ -131,30 +133,46 @@ def preset_columns(vocab_down: list[str], vocab_up: list[str]) -> list[str]:
     return cols
 
 
+def block_features(logs: DataFrame) -> DataFrame:
+    """The label-free block features of the full preset, one row per session."""
+    return fb.session_features(logs, _full_blocks())
+
+
 class SessionFeaturizer:
     """Fits the full preset on labelled training logs."""
 
-    def fit(self, logs: DataFrame, label_table: DataFrame) -> FittedFeaturizer:
-        base = fb.session_features(logs, _full_blocks()).join(label_table, "id")
-        base = base.cache()
-        try:
-            ap = enc.fit_class_profile(base, ACTIVITY_COUNT_COLUMNS, smooth=1)
-            mp = enc.fit_moment_profile(base, RAW_WORD)
-        finally:
-            base.unpersist()
-        labelled_events = logs.join(label_table.select("id"), "id", "left_semi")
+    def fit(self, logs: DataFrame, label_table: DataFrame, blocks: DataFrame | None = None) -> FittedFeaturizer:
+        """Learn the preset from the labelled sessions of ``logs``.
+
+        ``blocks`` may pass precomputed ``block_features`` of (at least) these sessions.
+        """
+        ids = label_table.select("id")
+        blocks = (blocks if blocks is not None else block_features(logs)).join(ids, "id", "left_semi")
+        base = blocks.join(label_table, "id")
+        ap = enc.fit_class_profile(base, ACTIVITY_COUNT_COLUMNS, smooth=1)
+        mp = enc.fit_moment_profile(base, RAW_WORD)
+        labelled_events = logs.join(ids, "id", "left_semi")
+        vocabs = vz.fit_vocabularies(labelled_events, ["down_event", "up_event"])
         fitted = FittedFeaturizer(
             {"proportions": ap.proportions},
             {"moments": mp.moments},
-            vz.fit_vocabulary(labelled_events, "down_event").tokens,
-            vz.fit_vocabulary(labelled_events, "up_event").tokens,
+            vocabs["down_event"].tokens,
+            vocabs["up_event"].tokens,
         )
-        raw = fitted.raw(labelled_events)
+        raw = fitted.raw(labelled_events, blocks)
         cols = preset_columns(fitted.vocab_down, fitted.vocab_up)
-        means = raw.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first().asDict()
-        fitted.means = {c: float(means[c]) if means[c] is not None else 0.0 for c in cols}
-        imputed = raw.select(*[F.coalesce(F.col(c).cast("double"), F.lit(fitted.means[c])).alias(c) for c in cols])
-        fitted.scales = {c: s for c, (_, s) in tr.fit_scale(imputed, cols).items()}
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for i, c in enumerate(cols):
+            x = F.col(c).cast("double")
+            aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}"), F.count(x).alias(f"k{i}")]
+        r = raw.agg(*aggs).first()
+        fitted.means, fitted.scales = {}, {}
+        for i, c in enumerate(cols):
+            mean = float(r[f"m{i}"]) if r[f"m{i}"] is not None else 0.0
+            # imputing with the mean keeps the mean and shrinks the variance by the present share
+            var = (float(r[f"v{i}"] or 0.0) * r[f"k{i}"] / r["_n"]) if r["_n"] else 0.0
+            fitted.means[c] = mean
+            fitted.scales[c] = var ** 0.5 if var > 0 else 1.0
         fitted.columns = cols
         return fitted
 
@@ -162,8 +180,10 @@ class SessionFeaturizer:
 def session_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The full preset fitted on labelled training logs: one scaled row per labelled session."""
     logs, lab = train_logs(spark, base), labels(spark, base)
-    fitted = SessionFeaturizer().fit(logs, lab)
-    return fitted.transform(logs.join(lab.select("id"), "id", "left_semi"))
+    logs = logs.join(lab.select("id"), "id", "left_semi")
+    blocks = block_features(logs).cache()
+    fitted = SessionFeaturizer().fit(logs, lab, blocks)
+    return fitted.transform(logs, blocks)
 
 
 # --------------------------------------------------------------------------- other presets

@@ -40,6 +40,10 @@ def fold_column(k: int, seed: int = 11) -> "F.Column":
     return F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(k)).cast("int")
 
 
+# Rows per partition of the cached, assembled input of an MLlib fit.
+FIT_ROWS_PER_PARTITION = 100_000
+
+
 def _assemble(df: DataFrame, cols: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
@@ -66,7 +70,16 @@ class MLlibRegressor:
 
     def fit(self, df: DataFrame, columns: list[str]) -> "MLlibRegressor":
         self.columns = list(columns)
-        self.model = self._estimator().fit(_assemble(df.select("id", "label", *columns), columns))
+        # Tree learners pass over their input once per level and round: keep it assembled,
+        # cached and in partitions sized by row count, so a small table is not a round of
+        # near-empty tasks and a large one still spreads over the cluster.
+        data = _assemble(df.select("id", "label", *columns), columns).select("features", "label")
+        parts = max(1, math.ceil(data.count() / FIT_ROWS_PER_PARTITION))
+        data = data.repartition(parts).cache()
+        try:
+            self.model = self._estimator().fit(data)
+        finally:
+            data.unpersist()
         return self
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -337,7 +350,7 @@ class Bagging:
     row_fraction: float = 0.4
     col_fraction: float = 0.6
     seed: int = 17
-    parallelism: int = 4
+    parallelism: int = 8
     members: list = field(default_factory=list)
 
     def fit(self, df: DataFrame, columns: list[str]) -> "Bagging":
@@ -357,16 +370,22 @@ class Bagging:
         return self
 
     def predict(self, df: DataFrame) -> DataFrame:
+        # every member appends one column to the same rows: a chain of narrow
+        # transforms, with no join and no shuffle however many bags there are
         out = df
         names = []
         for i, m in enumerate(self.members):
-            p = m.predict(out.select("id", *m.columns)).select("id", F.col("prediction").alias(f"_b{i}"))
-            out = out.join(p, "id")
+            out = add_prediction(m, out, f"_b{i}")
             names.append(f"_b{i}")
         mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / len(names)
         return out.withColumn("prediction", mean).drop(*names)
 
 
+def add_prediction(model, df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the model's prediction appended as column ``name`` (rows unchanged)."""
+    return model.predict(df.drop("prediction")).withColumnRenamed("prediction", name)
+
+
 def rmse(df: DataFrame, label: str = "score", pred: str = "prediction") -> float:
     r = df.agg(F.sqrt(F.avg((F.col(label) - F.col(pred)) ** 2)).alias("r")).first()["r"]
     return float(r) if r is not None else float("nan")

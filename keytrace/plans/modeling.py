@@ -136,10 +136,9 @@ def _voting_members(n_bags: int):
 def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 5) -> DataFrame:
     """Plain mean of bagged kernel regression, a random forest and bagged elastic net."""
     train, hold, cols = _split_table(spark, base)
-    out = hold.select("id", "label")
+    out = hold
     for name, make in _voting_members(n_bags).items():
-        p = make().fit(train, cols).predict(hold).select("id", F.col("prediction").alias(name))
-        out = out.join(p, "id")
+        out = md.add_prediction(make().fit(train, cols), out, name)
     return out.select(
         "id", F.col("label").alias("score"), "p_svr", "p_forest", "p_enet",
         ((F.col("p_svr") + F.col("p_forest") + F.col("p_enet")) / 3).alias("prediction"),
@@ -168,10 +167,10 @@ def _meta_features(preds: DataFrame, names: list[str], knots=None, scale=None):
 
 
 def _predict_bases(models, df: DataFrame) -> DataFrame:
-    out = df.select("id", "label")
+    out = df
     for name, m in models:
-        out = out.join(m.predict(df).select("id", F.col("prediction").alias(name)), "id")
-    return out
+        out = md.add_prediction(m, out, name)
+    return out.select("id", "label", *[name for name, _ in models])
 
 
 def stacking_in_sample(spark: SparkSession, base: str, n_bags: int = 3) -> DataFrame:

@@ -38,13 +38,18 @@ def _labelled_logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return logs, lab
 
 
-def featurize(logs: DataFrame, lab: DataFrame, fit_ids: DataFrame | None = None) -> tuple[DataFrame, list[str], FittedFeaturizer]:
+def featurize(logs: DataFrame, lab: DataFrame, fit_ids: DataFrame | None = None,
+              blocks: DataFrame | None = None) -> tuple[DataFrame, list[str], FittedFeaturizer]:
     """Fit the preset on the sessions of ``fit_ids`` (all labelled sessions by default) and
-    describe every labelled session; returns (id, features..., label) and the columns."""
+    describe every labelled session; returns (id, features..., label) and the columns.
+
+    ``blocks`` may pass the label-free block features of ``logs`` when several fits share them.
+    """
     fit_lab = lab if fit_ids is None else lab.join(fit_ids, "id", "left_semi")
     fit_logs = logs.join(fit_lab.select("id"), "id", "left_semi")
     # label-free block features of every session, computed once and shared by fit and transform
-    blocks = block_features(logs).cache()
+    if blocks is None:
+        blocks = block_features(logs).cache()
     fitted = SessionFeaturizer().fit(fit_logs, fit_lab, blocks)
     table = fitted.transform(logs, blocks).join(lab.withColumnRenamed("score", "label"), "id")
     return table.cache(), fitted.columns, fitted
@@ -251,10 +256,12 @@ def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int
     """Five-fold RMSE of the scoring model; encoders, scaler, label transform and model refitted per fold."""
     logs, lab = _labelled_logs(spark, base)
     lab = lab.withColumn("_fold", md.fold_column(k, 67)).cache()
+    # block features carry no label: one pass over the logs serves every fold
+    blocks = block_features(logs).cache()
     rows = []
     for f in range(k):
         fit_ids = lab.where(F.col("_fold") != f).select("id")
-        table, cols, _ = featurize(logs, lab.drop("_fold"), fit_ids)
+        table, cols, _ = featurize(logs, lab.drop("_fold"), fit_ids, blocks)
         h = table.join(lab.where(F.col("_fold") == f).select("id"), "id", "left_semi")
         t = table.join(fit_ids, "id", "left_semi")
         pt, bag = _fit_score_model(t, cols, n_bags, 0.1, 3, rounds)
@@ -288,7 +295,7 @@ def _tune(spark: SparkSession, base: str, grid: dict, k: int = 5):
         builder = builder.addGrid(getattr(gbt, name), values)
     params = builder.build()
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=params, evaluator=RegressionEvaluator(labelCol="label", metricName="mse"),
-                        foldCol="fold", parallelism=4)
+                        foldCol="fold", numFolds=k, parallelism=8)
     model = cv.fit(data)
     rows = []
     for pm, metric in zip(params, model.avgMetrics):

@@ -30,6 +30,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keytrace-ckpt-"))
+    # published tables and models of this run go to a fresh folder of their own
+    session.conf.set("keytrace.output.dir", tempfile.mkdtemp(prefix="keytrace-out-"))
     yield session
     session.stop()
 

@@ -1,0 +1,6 @@
+"""Streaming jobs: none.
+
+Keystroke logs arrive as whole files and every session feature needs the session's
+complete event history, so all jobs are batch jobs over Parquet tables. This package
+stays empty until a job needs incremental state.
+"""

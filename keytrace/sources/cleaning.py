@@ -54,12 +54,15 @@ def distinct_events(logs: DataFrame, width: int = None) -> DataFrame:
     The block (``_blk``) is ``event_id div width``: a slice of one session's events, so
     a session holding a large share of all rows is spread over many tasks. The dedup
     aggregate and the ordered scans of ``operators.scan`` share this one exchange.
+
+    Rows with the same (id, event_id) are copies of one event, so repeats are removed by
+    that key alone: the scan then reads only the columns a job uses, not every column.
     """
     width = width or BLOCK_WIDTH
     return (
         logs.withColumn(BLOCK, F.expr(f"event_id div {width}"))
         .repartition("id", BLOCK)
-        .dropDuplicates()
+        .dropDuplicates(["id", BLOCK, "event_id"])
     )
 
 

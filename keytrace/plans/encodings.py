@@ -2,7 +2,7 @@
 
 Profiles are learned from sessions that have logs and one good label; every session
 with logs is encoded. Each ``*_SQL`` constant restates the result in SQL (pairing
-sessions with classes explicitly, which is fine for a small reference run).
+sessions with classes explicitly, which is fine for a small check run).
 """
 
 from __future__ import annotations

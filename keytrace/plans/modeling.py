@@ -22,9 +22,9 @@ from keytrace.sources import sinks
 from keytrace.sources.cleaning import validate_logs
 from keytrace.sources.tables import test_logs, train_logs
 
-# Settings of the reference scoring model (rate, depth, rounds, bags).
-REFERENCE_GBT = dict(rate=0.01, depth=3, rounds=300)
-REFERENCE_BAGS = 100
+# Full-size settings of the scoring model (rate, depth, rounds, bags).
+FULL_SIZE_GBT = dict(rate=0.01, depth=3, rounds=300)
+FULL_SIZE_BAGS = 100
 # Standardised network inputs are clipped to this many deviations.
 CLIP_Z = 3.0
 
@@ -79,7 +79,7 @@ def random_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, base: str, rate: float = 0.01, depth: int = 3, rounds: int = 300) -> DataFrame:
-    """Gradient-boosted trees (reference settings) on 80% of sessions; held-out predictions."""
+    """Gradient-boosted trees (full-size settings) on 80% of sessions; held-out predictions."""
     train, hold, cols = _split_table(spark, base)
     model = md.boosted_trees(rate, depth, rounds).fit(train, cols)
     return _scored(model.predict(hold))
@@ -275,8 +275,8 @@ def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int
     return spark.createDataFrame(rows, "fold int, n_sessions long, rmse double, rmse_sd double")
 
 
-# Boosted-tree search grids: the reference's (rate x depth x trees) and a compact default.
-REFERENCE_GRID = dict(stepSize=[0.01, 0.05, 0.1, 0.2], maxDepth=[2, 3, 4, 5, 6, 8], maxIter=[100, 200, 300])
+# Boosted-tree search grids: the full grid (rate x depth x trees) and a compact default.
+FULL_GRID = dict(stepSize=[0.01, 0.05, 0.1, 0.2], maxDepth=[2, 3, 4, 5, 6, 8], maxIter=[100, 200, 300])
 COMPACT_GRID = dict(stepSize=[0.05, 0.1], maxDepth=[2, 3], maxIter=[10, 20])
 
 
@@ -360,7 +360,7 @@ def train_score_model(spark: SparkSession, base: str, n_bags: int = 10, rate: fl
                       rounds: int = 30) -> DataFrame:
     """Fit features and a bagged boosted-tree scorer on labelled sessions, save them, report in-sample error.
 
-    The reference settings are ``REFERENCE_BAGS`` bags of ``REFERENCE_GBT``.
+    The full-size settings are ``FULL_SIZE_BAGS`` bags of ``FULL_SIZE_GBT``.
     """
     logs, lab = _labelled_logs(spark, base)
     table, cols, fitted = featurize(logs, lab)

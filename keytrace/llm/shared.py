@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -27,9 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage by a checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once and cut its lineage by a checkpoint in the shared folder.
+
+    The shuffle files behind it are no longer needed then, but Spark only deletes them once the
+    driver has collected its garbage, so this asks for that.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    settled = df.checkpoint()
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return settled
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -103,13 +103,11 @@ def near_links(prints: DataFrame) -> DataFrame:
     ``prints`` has distinct values in its column fingerprint. A pair may come twice.
     """
     value = F.col("fingerprint")
-    halves = {1: value.bitwiseAND(0xFFFFFFFF), 0: F.shiftrightunsigned(value, 32)}
-    sides = {side: _anchors(half) for side, half in halves.items()}
-    keyed = lambda anchor, side: anchor * 2 + side
-    homes = prints.select(value.alias("a"), F.explode(F.array(*[keyed(home, side) for side, (home, _) in sides.items()])).alias("anchor"))
-    visits = prints.select(
-        value.alias("b"), F.explode(F.concat(*[F.transform(near, lambda x, s=side: keyed(x, s)) for side, (_, near) in sides.items()])).alias("anchor")
-    )
+    sides = _anchors(value.bitwiseAND(0xFFFFFFFF)), _anchors(F.shiftrightunsigned(value, 32))
+    # anchors of the first half get negative numbers, so that the halves stay apart
+    (lower, near_lower), (upper, near_upper) = sides
+    homes = prints.select(value.alias("a"), F.explode(F.array(lower, -1 - upper)).alias("anchor"))
+    visits = prints.select(value.alias("b"), F.explode(F.concat(near_lower, F.transform(near_upper, lambda x: -1 - x))).alias("anchor"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
     return homes.join(visits, "anchor").where(near).select("a", "b")
 

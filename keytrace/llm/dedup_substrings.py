@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keytrace.llm.bpe import small_batches
@@ -245,7 +246,7 @@ def _search_shards(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _merge_shards(searched: DataFrame) -> DataFrame:
-    """Windows of spread anchors that occur in several segments, as runs of one window each."""
+    """Runs of windows of spread anchors that occur in several segments."""
 
     def run(table: pa.Table) -> pa.Table:
         hashes = table["hash"].to_numpy()
@@ -255,7 +256,10 @@ def _merge_shards(searched: DataFrame) -> DataFrame:
 
     windows = searched.where("hashes IS NOT NULL").select("anchor", "digest", F.posexplode("hashes").alias("first", "hash"))
     found = windows.groupBy("anchor", F.pmod("hash", F.lit(64)).alias("slice")).applyInArrow(run, "anchor long, digest long, first int")
-    return found.select("anchor", "digest", "first", F.col("first").alias("last"))
+    # neighbouring windows keep their distance to their rank, so that tells the runs apart
+    rank = F.row_number().over(W.partitionBy("anchor", "digest").orderBy("first"))
+    runs = found.withColumn("run", F.col("first") - rank).groupBy("anchor", "digest", "run").agg(F.min("first").alias("a"), F.max("first").alias("b"))
+    return runs.select("anchor", "digest", F.col("a").alias("first"), F.col("b").alias("last"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = (), shard_segments: int = SHARD_SEGMENTS) -> DataFrame:

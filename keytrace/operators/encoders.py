@@ -61,7 +61,7 @@ def with_chisq_fits(df: DataFrame, profile: ClassProfile, obs_offset: int = 0, o
 
     O_j = count_j + obs_offset, E_j = p_j * sum(O). statistic = sum of (O_j - E_j)^2 / E_j
     over terms with E_j > 0; a term with E_j = 0 and O_j = 0 adds 0; E_j = 0 with
-    O_j > 0 (or a class with no profile) puts the class after all others.
+    O_j > 0 (or a class with no profile) puts the class after all others, there by score.
     """
     obs_names = [f"_obs{j}" for j in range(len(profile.columns))]
     df = df.withColumns(
@@ -89,7 +89,7 @@ def with_chisq_fits(df: DataFrame, profile: ClassProfile, obs_offset: int = 0, o
         items.append(
             F.struct(
                 bad.alias("last"),
-                F.round(stat, RANK_DECIMALS).alias("key"),
+                F.when(bad, 0.0).otherwise(F.round(stat, RANK_DECIMALS)).alias("key"),
                 F.lit(score).alias("score"),
                 stat.alias("statistic"),
             )

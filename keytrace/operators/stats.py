@@ -174,13 +174,35 @@ def normal_equations(df: DataFrame, features: list[str], label: str) -> tuple[in
     return n, xtx, xty, float(r["yy"] or 0.0), float(r["sy"] or 0.0)
 
 
+def independent_columns(xtx: np.ndarray) -> list[int]:
+    """Columns, taken in order, that add to the rank of X'X once each is scaled to length one."""
+    length = np.sqrt(np.diag(xtx))
+    scaled = xtx / np.outer(np.where(length > 0, length, 1.0), np.where(length > 0, length, 1.0))
+    used: list[int] = []
+    for j in np.flatnonzero(length > 0).tolist():
+        tried = [*used, j]
+        if np.linalg.eigvalsh(scaled[np.ix_(tried, tried)])[0] > 1e-11:
+            used = tried
+    return used
+
+
 def ols_fit(df: DataFrame, features: list[str], label: str = "score") -> dict:
-    """OLS with intercept: coefficients, standard errors, t, p and fit statistics."""
+    """OLS with intercept: coefficients, standard errors, t, p and fit statistics.
+
+    A feature that is constant or a combination of those before it has no coefficient of its
+    own: its entries are None, and the others are fitted without it.
+    """
     n, xtx, xty, yy, sy = normal_equations(df, features, label)
     p = len(features)
+    used = independent_columns(xtx) if n else []
+    if 0 < len(used) < p + 1:
+        fit = ols_fit(df, [features[i - 1] for i in used[1:]], label)
+        for part in ("coef", "std_err", "t", "p_value"):
+            values = dict(zip(used, fit[part]))
+            fit[part] = [values.get(i) for i in range(p + 1)]
+        return fit | {"terms": ["const"] + list(features)}
     out = {"n": n, "terms": ["const"] + list(features)}
-    singular = n == 0 or np.linalg.matrix_rank(xtx) < p + 1
-    if singular:
+    if n == 0:
         out.update(coef=[None] * (p + 1), std_err=[None] * (p + 1), t=[None] * (p + 1), p_value=[None] * (p + 1))
         out.update(r2=None, adj_r2=None, f_stat=None, aic=None, bic=None)
         return out

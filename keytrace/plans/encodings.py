@@ -139,7 +139,7 @@ c AS ({counts_sql}), {_LABELS},
 t AS (SELECT score, {sums} FROM c JOIN lab USING (id) GROUP BY score),
 p AS (SELECT score, {props} FROM t),
 f AS (SELECT c.id, p.score, {terms} AS statistic, ({bad}) AS last FROM c, p),
-r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last, round(statistic, 9), score) AS rank FROM f)"""
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last, CASE WHEN last THEN 0 ELSE round(statistic, 9) END, score) AS rank FROM f)"""
 
 
 CHISQ_DISTANCE_SQL = (

@@ -9,7 +9,6 @@ Sub-packages:
   feature blocks, label-aware encoders, vectorisers, transforms, statistics and models.
 * ``plans``     -- end-to-end jobs that read the log tables from a folder and
   return a result DataFrame, plus preset feature pipelines.
-* ``streaming`` -- incremental ingestion of newly arriving log files.
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans"]

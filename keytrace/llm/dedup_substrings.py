@@ -290,8 +290,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     searched = settle(_search_shards(parts, length))
     runs = searched.select("anchor", "digest", F.explode(F.arrays_zip("first", "last")).alias("run")).select("anchor", "digest", "run.first", "run.last")
     runs = runs.union(_merge_shards(searched)).groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    covered = join_groups(found, runs, ["anchor", "digest"]).select("text_hash", "start", F.explode("runs").alias("run"))
-    spans = covered.groupBy("text_hash").agg(F.collect_set(F.struct((F.col("start") + F.col("run.first")).alias("a"), (F.col("start") + F.col("run.last") + length).alias("b"))).alias("spans"))
+    # a segment's runs stay in one row, however many there are, until its text is cut
+    start = F.col("start")
+    span = F.transform("runs", lambda run: F.struct((start + run["first"]).alias("a"), (start + run["last"] + length).alias("b")))
+    covered = join_groups(found, runs, ["anchor", "digest"]).select("text_hash", span.alias("spans"))
+    spans = covered.groupBy("text_hash").agg(F.flatten(F.collect_set("spans")).alias("spans"))
     left = _without(keyed.join(spans, "text_hash", "left"))
     return left.select("doc_id", *[f"keep.{c}" for c in keep], "kept", "kept_text", "n_bytes", "n_removed", "n_spans")
 

@@ -87,11 +87,14 @@ class MLlibRegressor:
         return out.drop("features")
 
 
-def boosted_trees(rate: float = 0.01, depth: int = 3, rounds: int = 300, subsample: float = 1.0, seed: int = 1) -> MLlibRegressor:
-    return MLlibRegressor("gbt", dict(stepSize=rate, maxDepth=depth, maxIter=rounds, subsamplingRate=subsample, seed=seed))
+def boosted_trees(rate: float = 0.01, depth: int = 3, rounds: int = 300, subsample: float = 1.0, seed: int = 1,
+                  min_gain: float = 0.0) -> MLlibRegressor:
+    return MLlibRegressor("gbt", dict(stepSize=rate, maxDepth=depth, maxIter=rounds, subsamplingRate=subsample,
+                                      minInfoGain=min_gain, seed=seed))
 
 
-def random_forest(trees: int = 100, depth: int = 12, seed: int = 1) -> MLlibRegressor:
+def random_forest(trees: int = 100, depth: int = 30, seed: int = 1) -> MLlibRegressor:
+    """Trees grown fully: 30 levels are the most that MLlib allows."""
     return MLlibRegressor(
         "forest", dict(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", bootstrap=True, seed=seed)
     )
@@ -125,27 +128,38 @@ ROWS_PER_PARTITION = 200_000
 
 def adam_fit(df: DataFrame, columns: list[str], grad_fn, params: np.ndarray, steps: int, lr: float,
              extra_grad=None, local_steps: int = 10) -> np.ndarray:
-    """Adam on the mean loss of ``df``, trained data-parallel.
+    """Full-batch Adam on the mean loss of ``df``, the same however the rows are partitioned.
 
-    Each Spark job broadcasts the parameters and the optimiser state; every task takes
-    up to ``local_steps`` full-batch Adam steps on its own partition and returns them
-    with its row count; the driver averages by rows (model averaging). With a single
-    partition this is exactly full-batch Adam. ``grad_fn(params, X, y)`` returns the
+    For each step, tasks sum the gradient over their rows, executors add up the sums and the
+    driver gets the total. Rows that fit in one partition need no exchange between steps, so
+    their task takes ``local_steps`` of them at a time. ``grad_fn(params, X, y)`` returns the
     summed gradient followed by (loss, n); ``extra_grad(params, n)`` adds a penalty.
     """
     import pandas as pd
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
     sc = df.sparkSession.sparkContext
     data = df.select(*columns, "label")
-    # enough partitions to spread the rows, few enough that a step is not all scheduling
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(data.count() / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
     data = data.repartition(parts).cache()
     k = len(params)
     state = np.concatenate([params, np.zeros(k), np.zeros(k)])
-    t, b1, b2, eps = 0, 0.9, 0.999, 1e-8
+
+    def step(state, total, t, b1=0.9, b2=0.999, eps=1e-8):
+        p, m, v = state[:k], state[k : 2 * k], state[2 * k :]
+        n = max(total[-1], 1.0)
+        g = total[:-2] / n
+        if extra_grad is not None:
+            g = g + extra_grad(p, n)
+        m = b1 * m + (1 - b1) * g
+        v = b2 * v + (1 - b2) * g * g
+        return np.concatenate([p - lr * (m / (1 - b1**t)) / (np.sqrt(v / (1 - b2**t)) + eps), m, v])
+
+    t = 0
     try:
         while t < steps:
-            run = min(local_steps, steps - t)
+            run = min(local_steps, steps - t) if parts == 1 else 1
             bc = sc.broadcast((state, t, run))
 
             def part(batches, bc=bc):
@@ -155,23 +169,17 @@ def adam_fit(df: DataFrame, columns: list[str], grad_fn, params: np.ndarray, ste
                 st, t0, n_steps = bc.value
                 X = np.concatenate([f[columns].to_numpy(dtype="float64") for f in frames])
                 y = np.concatenate([f["label"].to_numpy(dtype="float64") for f in frames])
-                p, m, v = st[:k].copy(), st[k : 2 * k].copy(), st[2 * k :].copy()
+                if parts > 1:
+                    yield pd.DataFrame({"s": [grad_fn(st[:k], X, y).tolist()]})
+                    return
                 for i in range(1, n_steps + 1):
-                    tot = grad_fn(p, X, y)
-                    n = max(tot[-1], 1.0)
-                    g = tot[:-2] / n
-                    if extra_grad is not None:
-                        g = g + extra_grad(p, n)
-                    m = b1 * m + (1 - b1) * g
-                    v = b2 * v + (1 - b2) * g * g
-                    tt = t0 + i
-                    p = p - lr * (m / (1 - b1**tt)) / (np.sqrt(v / (1 - b2**tt)) + eps)
-                yield pd.DataFrame({"s": [np.concatenate([p, m, v]).tolist()], "n": [float(len(y))]})
-
-            rows = data.mapInPandas(part, "s array<double>, n double").collect()
+                    st = step(st, grad_fn(st[:k], X, y), t0 + i)
+                yield pd.DataFrame({"s": [st.tolist()]})
+
+            sums = data.mapInPandas(part, "s array<double>").select(array_to_vector("s").alias("s"))
+            total = sums.agg(Summarizer.sum(F.col("s")).alias("s")).first()["s"].toArray()
             bc.unpersist()
-            total = sum(r["n"] for r in rows)
-            state = sum(np.asarray(r["s"]) * r["n"] for r in rows) / total
+            state = total if parts == 1 else step(state, total, t + 1)
             t += run
     finally:
         data.unpersist()

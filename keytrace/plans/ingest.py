@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrace.sources import sinks
-from keytrace.sources.cleaning import label_status, validate_logs
+from keytrace.sources.cleaning import check_logs, label_status, split_checked
 from keytrace.sources.tables import LOG_NAMES, read_logs, score_grid, table_path, train_scores
 
 CLEAN_COLUMNS = LOG_NAMES + ["activity_group"]
@@ -24,19 +24,14 @@ CLEAN_COLUMNS = LOG_NAMES + ["activity_group"]
 def ingest_logs(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Validate a raw log file and publish clean/quarantine/report tables under ``out_dir``."""
     raw = read_logs(spark, raw_path)
-    clean, quarantine = validate_logs(raw)
-    sinks.publish_parquet(quarantine, f"{out_dir}/quarantine")
-    clean_version = sinks.publish_parquet(clean.select(CLEAN_COLUMNS), f"{out_dir}/clean")
-    published = spark.read.parquet(clean_version)
+    checked = check_logs(raw).persist()  # both tables come from one pass over the raw log
+    clean, quarantine = split_checked(checked)
+    quarantined = spark.read.parquet(sinks.publish_parquet(quarantine, f"{out_dir}/quarantine"))
+    published = spark.read.parquet(sinks.publish_parquet(clean.select(CLEAN_COLUMNS), f"{out_dir}/clean"))
+    checked.unpersist()
+    n_read, n_quarantined, n_kept = raw.count(), quarantined.count(), published.count()
     report = spark.createDataFrame(
-        [
-            (
-                raw.count(),
-                raw.count() - raw.dropDuplicates().count(),
-                spark.read.parquet(sinks.latest_version(spark, f"{out_dir}/quarantine")).count(),
-                published.count(),
-            )
-        ],
+        [(n_read, n_read - n_quarantined - n_kept, n_quarantined, n_kept)],
         "n_read long, n_repeated long, n_quarantined long, n_kept long",
     )
     sinks.publish_parquet(report, f"{out_dir}/report")

@@ -8,9 +8,11 @@ training and held-out parts by a hash of the id.
 
 from __future__ import annotations
 
+import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrace.operators import features as fb
@@ -25,17 +27,19 @@ from keytrace.sources.tables import test_logs, train_logs
 # Full-size settings of the scoring model (rate, depth, rounds, bags).
 FULL_SIZE_GBT = dict(rate=0.01, depth=3, rounds=300)
 FULL_SIZE_BAGS = 100
-# Standardised network inputs are clipped to this many deviations.
-CLIP_Z = 3.0
 
 
 # --------------------------------------------------------------------------- inputs
 
 
 def _labelled_logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The clean events of sessions with a clean label, and these labels.
+
+    Every fit passes over the events several times, so they are kept.
+    """
     lab = labels(spark, base)
-    logs = train_logs(spark, base).join(lab.select("id"), "id", "left_semi")
-    return logs, lab
+    clean, _ = validate_logs(train_logs(spark, base))
+    return clean.drop("activity_group").join(lab.select("id"), "id", "left_semi").cache(), lab
 
 
 def featurize(logs: DataFrame, lab: DataFrame, fit_ids: DataFrame | None = None,
@@ -63,6 +67,10 @@ def _split_table(spark: SparkSession, base: str, train_fraction: float = 0.8, se
     return table.where(h < train_fraction), table.where(h >= train_fraction), cols
 
 
+def _rmse(prediction: Column) -> Column:
+    return F.sqrt(F.avg((F.col("label") - prediction) ** 2))
+
+
 def _scored(pred: DataFrame) -> DataFrame:
     return pred.select("id", F.col("label").alias("score"), F.col("prediction").cast("double").alias("prediction"))
 
@@ -85,13 +93,31 @@ def boosted_trees(spark: SparkSession, base: str, rate: float = 0.01, depth: int
     return _scored(model.predict(hold))
 
 
-def bagging_ensemble(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 20) -> DataFrame:
+def bagging_ensemble(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100) -> DataFrame:
     """Mean of boosted-tree models, each on 40% of training sessions and 60% of features."""
-    train, hold, cols = _split_table(spark, base)
-    bag = md.Bagging(lambda i: md.boosted_trees(0.1, 3, rounds, seed=i), n_bags, 0.4, 0.6, seed=23).fit(train, cols)
+    bag, hold = _fit_bags(spark, base, n_bags, rounds)
     return _scored(bag.predict(hold)).withColumn("n_bags", F.lit(n_bags).cast("int"))
 
 
+def _fit_bags(spark: SparkSession, base: str, n_bags: int, rounds: int) -> tuple[md.Bagging, DataFrame]:
+    train, hold, cols = _split_table(spark, base)
+    return md.Bagging(lambda i: md.boosted_trees(0.1, 3, rounds, seed=i), n_bags, 0.4, 0.6, seed=23).fit(train, cols), hold
+
+
+def bag_member_errors(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100) -> DataFrame:
+    """Held-out RMSE of each member of ``bagging_ensemble`` next to that of their mean, to show what averaging gains."""
+    bag, hold = _fit_bags(spark, base, n_bags, rounds)
+    names = [f"m{i}" for i in range(1, n_bags + 1)]
+    for name, member in zip(names, bag.members):
+        hold = md.add_prediction(member, hold, name)
+    mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / n_bags
+    all_errors = hold.agg(
+        F.count("*").alias("n_sessions"), _rmse(mean).alias("ensemble_rmse"),
+        F.array(*[F.struct(F.lit(i).alias("member"), _rmse(F.col(n)).alias("rmse")) for i, n in enumerate(names, 1)]).alias("members"),
+    )
+    return all_errors.select(F.explode("members").alias("m"), "*").select("m.member", "n_sessions", "m.rmse", "ensemble_rmse")
+
+
 def elastic_net(spark: SparkSession, base: str, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
     """L1 + L2 penalised regression of score on cursor, word-count and activity-time features."""
     logs, lab = _labelled_logs(spark, base)
@@ -116,13 +142,12 @@ def kernel_regression(spark: SparkSession, base: str, C: float = 10000.0, epsilo
 def mlp_regression(spark: SparkSession, base: str) -> DataFrame:
     """ReLU network 24-24-10 trained with Adam on 70% of sessions; predictions for the other 30%."""
     train, hold, cols = _split_table(spark, base, train_fraction=0.7, seed=29)
-    fit = tr.fit_scale(train, cols)
-    std = tr.scale_columns(fit, with_mean=True)
-    # standardised values are clipped to +-3 so a rare token in a held-out session
-    # cannot push the network far outside the range it was trained on
-    clip = {c: F.least(F.greatest(std[c], F.lit(-CLIP_Z)), F.lit(CLIP_Z)) for c in cols}
-    tr_s = train.select("id", "label", *[clip[c].alias(c) for c in cols])
-    ho_s = hold.select("id", "label", *[clip[c].alias(c) for c in cols])
+    # a feature with one value only teaches nothing: its weights would stay as they were drawn
+    spread = train.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    cols = [c for c in cols if spread[c]]
+    std = tr.scale_columns(tr.fit_scale(train, cols), with_mean=True)
+    tr_s = train.select("id", "label", *[std[c].alias(c) for c in cols])
+    ho_s = hold.select("id", "label", *[std[c].alias(c) for c in cols])
     model = md.MLPRegressor().fit(tr_s, cols)
     return _scored(model.predict(ho_s))
 
@@ -130,19 +155,20 @@ def mlp_regression(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- ensembles
 
 
-def _voting_members(n_bags: int):
+def _voting_members(n_bags: int, label_sd: float):
     return {
         "p_svr": lambda: md.Bagging(lambda i: md.KernelRegressor(seed=i, steps=150), n_bags, 0.5, 1.0, seed=31, parallelism=2),
         "p_forest": lambda: md.random_forest(100),
-        "p_enet": lambda: md.Bagging(lambda i: md.elastic_net(0.1, 0.5, 1.0), n_bags, 0.5, 1.0, seed=37),
+        "p_enet": lambda: md.Bagging(lambda i: md.elastic_net(0.1, 0.5, label_sd), n_bags, 0.5, 1.0, seed=37),
     }
 
 
 def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 5) -> DataFrame:
     """Plain mean of bagged kernel regression, a random forest and bagged elastic net."""
     train, hold, cols = _split_table(spark, base)
+    label_sd = train.agg(F.stddev_pop("label")).first()[0] or 1.0
     out = hold
-    for name, make in _voting_members(n_bags).items():
+    for name, make in _voting_members(n_bags, label_sd).items():
         out = md.add_prediction(make().fit(train, cols), out, name)
     return out.select(
         "id", F.col("label").alias("score"), "p_svr", "p_forest", "p_enet",
@@ -190,18 +216,25 @@ def stacking_in_sample(spark: SparkSession, base: str, n_bags: int = 3) -> DataF
 
 
 def stacking_out_of_fold(spark: SparkSession, base: str, n_bags: int = 3, folds: int = 5) -> DataFrame:
-    """Meta-model trained on five-fold out-of-fold base predictions; bases refitted on all training rows."""
-    train, hold, cols = _split_table(spark, base)
-    train = train.withColumn("_fold", md.fold_column(folds, 53))
+    """Meta-model trained on five-fold out-of-fold base predictions; bases refitted on all training rows.
+
+    The features are fitted anew for each fold too, so no prediction rests on its session's label.
+    """
+    logs, lab = _labelled_logs(spark, base)
+    blocks = block_features(logs).cache()
+    training, fold = md.hash_fraction("id", 7) < 0.8, md.fold_column(folds, 53)
     oof = None
     for k in range(folds):
-        fit_part, pred_part = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
-        models = [(n, make().fit(fit_part, cols)) for n, make in _stack_bases(n_bags)]
-        p = _predict_bases(models, pred_part)
+        others = training & (fold != k)
+        table, cols, _ = featurize(logs, lab, lab.where(others).select("id"), blocks)
+        models = [(n, make().fit(table.where(others), cols)) for n, make in _stack_bases(n_bags)]
+        p = _predict_bases(models, table.where(training & (fold == k)))
         oof = p if oof is None else oof.unionByName(p)
     names = [n for n, _ in _stack_bases(n_bags)]
     meta_in, meta_cols, knots, scale = _meta_features(oof.cache(), names)
     meta = md.Bagging(lambda i: md.boosted_trees(0.1, 3, 20, seed=i), n_bags, 0.4, 0.6, seed=59).fit(meta_in, meta_cols)
+    table, cols, _ = featurize(logs, lab, lab.where(training).select("id"), blocks)
+    train, hold = table.where(training), table.where(~training)
     refit = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags)]
     hold_meta, _, _, _ = _meta_features(_predict_bases(refit, hold), names, knots, scale)
     return _scored(meta.predict(hold_meta))
@@ -252,76 +285,128 @@ def _predict_score(pt: tr.PowerTransform, bag: md.Bagging, table: DataFrame) ->
     return bag.predict(table).withColumn("prediction", pt.inverse(F.col("prediction")))
 
 
-def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3, rounds: int = 30) -> DataFrame:
-    """Five-fold RMSE of the scoring model; encoders, scaler, label transform and model refitted per fold."""
+def out_of_fold_predictions(spark: SparkSession, base: str, k: int, n_bags: int, rounds: int) -> DataFrame:
+    """(id, fold, label, prediction) of the scoring model, fitted each time without the session's fold.
+
+    Encoders, scaler, label transform and model are all refitted for each fold.
+    """
     logs, lab = _labelled_logs(spark, base)
-    lab = lab.withColumn("_fold", md.fold_column(k, 67)).cache()
+    fold = md.fold_column(k, 67)
     # block features carry no label: one pass over the logs serves every fold
     blocks = block_features(logs).cache()
-    rows = []
+    out = None
     for f in range(k):
-        fit_ids = lab.where(F.col("_fold") != f).select("id")
-        table, cols, _ = featurize(logs, lab.drop("_fold"), fit_ids, blocks)
-        h = table.join(lab.where(F.col("_fold") == f).select("id"), "id", "left_semi")
-        t = table.join(fit_ids, "id", "left_semi")
-        pt, bag = _fit_score_model(t, cols, n_bags, 0.1, 3, rounds)
-        pred = _predict_score(pt, bag, h)
-        n = h.count()
-        rows.append((f, n, md.rmse(pred, "label") if n else None))
+        table, cols, _ = featurize(logs, lab, lab.where(fold != f).select("id"), blocks)
+        pt, bag = _fit_score_model(table.where(fold != f), cols, n_bags, 0.1, 3, rounds)
+        pred = _predict_score(pt, bag, table.where(fold == f)).select("id", F.lit(f).alias("fold"), "label", "prediction")
+        out = pred if out is None else out.unionByName(pred)
+    return out
+
+
+def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3, rounds: int = 30) -> DataFrame:
+    """RMSE of the scoring model on each fold, and their mean and deviation as fold -1."""
+    pred = out_of_fold_predictions(spark, base, k, n_bags, rounds)
+    found = {r["fold"]: r for r in pred.groupBy("fold").agg(F.count("*").alias("n"), _rmse(F.col("prediction")).alias("rmse")).collect()}
+    rows = [(f, found[f]["n"], found[f]["rmse"], None) if f in found else (f, 0, None, None) for f in range(k)]
     vals = [r[2] for r in rows if r[2] is not None]
     mean = sum(vals) / len(vals) if vals else None
     sd = (sum((v - mean) ** 2 for v in vals) / (len(vals) - 1)) ** 0.5 if len(vals) > 1 else None
-    rows = [(f, n, r, None) for f, n, r in rows] + [(-1, sum(r[1] for r in rows), mean, sd)]
+    rows.append((-1, sum(r[1] for r in rows), mean, sd))
     return spark.createDataFrame(rows, "fold int, n_sessions long, rmse double, rmse_sd double")
 
 
-# Boosted-tree search grids: the full grid (rate x depth x trees) and a compact default.
-FULL_GRID = dict(stepSize=[0.01, 0.05, 0.1, 0.2], maxDepth=[2, 3, 4, 5, 6, 8], maxIter=[100, 200, 300])
-COMPACT_GRID = dict(stepSize=[0.05, 0.1], maxDepth=[2, 3], maxIter=[10, 20])
+def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3, rounds: int = 30) -> DataFrame:
+    """For each essay score, how far and in which direction the scoring model errs on sessions it has not seen."""
+    pred = out_of_fold_predictions(spark, base, k, n_bags, rounds)
+    return pred.groupBy(F.col("label").alias("score")).agg(
+        F.count("*").alias("n_sessions"), F.avg("prediction").alias("mean_prediction"),
+        _rmse(F.col("prediction")).alias("rmse"), _rmse(tr.snap_to_grid(F.col("prediction"))).alias("snapped_rmse"),
+    )
+
 
+# Boosted-tree settings to search: the full grid of 135 and a compact default.
+FULL_GRID = dict(depth=[3, 5, 7], rate=[0.1, 0.01, 0.001], subsample=[0.5, 0.7, 1.0], min_gain=[0.0, 0.001, 0.01, 0.1, 1.0])
+COMPACT_GRID = dict(depth=[2, 3], rate=[0.05, 0.1], subsample=[0.7, 1.0], min_gain=[0.0])
 
-def _tune(spark: SparkSession, base: str, grid: dict, k: int = 5):
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 20, k: int = 5) -> DataFrame:
+    """Every combination of boosted-tree settings, ranked by its mean squared error over ``k`` folds.
+
+    The features are fitted anew for each fold, without its sessions. ``FULL_GRID`` with 100 rounds is the full search.
+    """
+    grid = grid or COMPACT_GRID
+    settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    errors: list[list[float]] = [[] for _ in settings]
     logs, lab = _labelled_logs(spark, base)
-    table, cols, _ = featurize(logs, lab)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(table).withColumn("fold", md.fold_column(k, 71))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=1)
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(getattr(gbt, name), values)
-    params = builder.build()
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=params, evaluator=RegressionEvaluator(labelCol="label", metricName="mse"),
-                        foldCol="fold", numFolds=k, parallelism=8)
-    model = cv.fit(data)
-    rows = []
-    for pm, metric in zip(params, model.avgMetrics):
-        d = {p.name: v for p, v in pm.items()}
-        rows.append((float(d["stepSize"]), int(d["maxDepth"]), int(d["maxIter"]), float(metric)))
-    res = spark.createDataFrame(rows, "step_size double, max_depth int, max_iter int, mean_mse double")
-    from pyspark.sql import Window
-
-    res = res.withColumn("rank", F.rank().over(Window.orderBy("mean_mse")).cast("int"))
-    return res, model
-
-
-def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None) -> DataFrame:
-    """Exhaustive five-fold cross-validated search over boosted-tree settings, ranked by mean MSE."""
-    res, _ = _tune(spark, base, grid or COMPACT_GRID)
-    return res.orderBy("rank")
-
-
-def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = None) -> DataFrame:
-    """Run the search, write ranked results as CSV and save the fitted search for reuse."""
-    res, model = _tune(spark, base, grid or COMPACT_GRID)
-    out = f"{sinks.output_root(spark)}/tuning"
-    version = sinks.publish_parquet(res.orderBy("rank"), f"{out}/results")
-    res.orderBy("rank").coalesce(1).write.option("header", True).csv(version + "_csv")
-    model.bestModel.write().save(version + "_best_model")
-    return spark.read.parquet(version)
+    fold = md.fold_column(k, 71)
+    blocks = block_features(logs).cache()
+    for f in range(k):
+        table, cols, _ = featurize(logs, lab, lab.where(fold != f).select("id"), blocks)
+        train, hold = table.where(fold != f), table.where(fold == f)
+        if hold.isEmpty():
+            continue
+
+        def error(setting: dict) -> float:
+            model = md.boosted_trees(rounds=rounds, **setting).fit(train, cols)
+            return md.rmse(model.predict(hold), "label") ** 2
+
+        with ThreadPoolExecutor(8) as pool:
+            for found, value in zip(errors, pool.map(error, settings)):
+                found.append(value)
+        table.unpersist()
+    blocks.unpersist()
+    rows = [(s["depth"], s["rate"], s["subsample"], s["min_gain"], rounds, sum(e) / len(e)) for s, e in zip(settings, errors)]
+    res = spark.createDataFrame(rows, "max_depth int, learning_rate double, subsample double, min_gain double, rounds int, mean_mse double")
+    return res.withColumn("rank", F.rank().over(Window.orderBy("mean_mse")).cast("int")).orderBy("rank")
+
+
+def _search_dir(spark: SparkSession) -> str:
+    return f"{sinks.output_root(spark)}/tuning"
+
+
+def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 20, k: int = 5) -> DataFrame:
+    """Run the search, publish the ranked results (Parquet and CSV), and save the best model with its feature stages."""
+    root = _search_dir(spark)
+    results = sinks.publish_parquet(tune_boosted_trees(spark, base, grid, rounds, k), f"{root}/results")
+    name = results.rsplit("/", 1)[1]
+    ranked = spark.read.parquet(results).orderBy("rank", "max_depth", "learning_rate", "subsample", "min_gain")
+    ranked.coalesce(1).write.option("header", True).csv(f"{root}/results_csv/{name}")
+    best = ranked.first().asDict()
+    table, cols, fitted = featurize(*_labelled_logs(spark, base))
+    model = md.boosted_trees(best["learning_rate"], best["max_depth"], best["rounds"], best["subsample"], min_gain=best["min_gain"]).fit(table, cols)
+    model.model.write().save(f"{root}/models/{name}")
+    saved = {"source": base, "model": f"{root}/models/{name}", "columns": cols, "features": fitted.to_json(), "settings": best}
+    # written last: a partly saved search is never loaded
+    sinks.publish_parquet(spark.createDataFrame([(json.dumps(saved),)], "manifest string"), f"{root}/manifest")
+    return ranked
+
+
+def _saved(spark: SparkSession, folder: str, base: str) -> dict | None:
+    """The newest manifest in ``folder`` if its model was trained on the tables in ``base``."""
+    if sinks.latest_version(spark, folder) is None:
+        return None
+    manifest = json.loads(sinks.read_published(spark, folder).first()["manifest"])
+    return manifest if manifest["source"] == base else None
+
+
+def reuse_tuned_model(spark: SparkSession, base: str) -> DataFrame:
+    """Scores predicted by the best model of the saved search, which runs only if none is saved for these tables.
+
+    Publishes the error metrics of the predictions too.
+    """
+    from pyspark.ml.regression import GBTRegressionModel
+
+    folder = f"{_search_dir(spark)}/manifest"
+    if _saved(spark, folder, base) is None:
+        write_tuning_results(spark, base)
+    saved = _saved(spark, folder, base)
+    model = md.MLlibRegressor("gbt", {}, saved["columns"], GBTRegressionModel.load(saved["model"]))
+    logs, lab = _labelled_logs(spark, base)
+    table = FittedFeaturizer.from_json(saved["features"]).transform(logs).join(lab, "id")
+    pred = model.predict(table).select("id", "score", "prediction")
+    sinks.publish_parquet(metrics(pred), f"{_search_dir(spark)}/report")
+    settings = {c: F.lit(saved["settings"][c]) for c in ("max_depth", "learning_rate", "subsample", "min_gain")}
+    return pred.withColumns(settings)
 
 
 # --------------------------------------------------------------------------- train, save, predict
@@ -331,7 +416,7 @@ def _model_dir(spark: SparkSession) -> str:
     return f"{sinks.output_root(spark)}/score_model"
 
 
-def save_score_model(spark: SparkSession, fitted: FittedFeaturizer, pt: tr.PowerTransform, bag: md.Bagging) -> str:
+def save_score_model(spark: SparkSession, base: str, fitted: FittedFeaturizer, pt: tr.PowerTransform, bag: md.Bagging) -> str:
     root = _model_dir(spark)
     stamp = sinks.publish_parquet(spark.createDataFrame([(fitted.to_json(),)], "state string"), f"{root}/featurizer")
     paths = []
@@ -339,15 +424,18 @@ def save_score_model(spark: SparkSession, fitted: FittedFeaturizer, pt: tr.Power
         p = f"{stamp}_bag{i}"
         m.model.write().save(p)
         paths.append({"path": p, "columns": m.columns})
-    manifest = json.dumps({"featurizer": stamp, "power": pt.to_dict(), "members": paths})
+    manifest = json.dumps({"source": base, "featurizer": stamp, "power": pt.to_dict(), "members": paths})
     # the manifest is written last: a partly saved model is never loaded
     return sinks.publish_parquet(spark.createDataFrame([(manifest,)], "manifest string"), f"{root}/manifest")
 
 
-def load_score_model(spark: SparkSession):
+def load_score_model(spark: SparkSession, base: str):
+    """The newest scoring model if it was trained on the tables in ``base``, else None."""
     from pyspark.ml.regression import GBTRegressionModel
 
-    m = json.loads(sinks.read_published(spark, f"{_model_dir(spark)}/manifest").first()["manifest"])
+    m = _saved(spark, f"{_model_dir(spark)}/manifest", base)
+    if m is None:
+        return None
     fitted = FittedFeaturizer.from_json(spark.read.parquet(m["featurizer"]).first()["state"])
     pt = tr.PowerTransform(**m["power"])
     members = [md.MLlibRegressor("gbt", {}, x["columns"], GBTRegressionModel.load(x["path"])) for x in m["members"]]
@@ -358,15 +446,16 @@ def load_score_model(spark: SparkSession):
 
 def train_score_model(spark: SparkSession, base: str, n_bags: int = 10, rate: float = 0.1, depth: int = 3,
                       rounds: int = 30) -> DataFrame:
-    """Fit features and a bagged boosted-tree scorer on labelled sessions, save them, report in-sample error.
+    """Fit features and a bagged boosted-tree scorer on labelled sessions; save them and the in-sample RMSE and R squared.
 
     The full-size settings are ``FULL_SIZE_BAGS`` bags of ``FULL_SIZE_GBT``.
     """
     logs, lab = _labelled_logs(spark, base)
     table, cols, fitted = featurize(logs, lab)
     pt, bag = _fit_score_model(table, cols, n_bags, rate, depth, rounds)
-    save_score_model(spark, fitted, pt, bag)
+    save_score_model(spark, base, fitted, pt, bag)
     pred = _predict_score(pt, bag, table)
+    sinks.publish_parquet(metrics(pred, "label"), f"{_model_dir(spark)}/report")
     return pred.select(
         "id", F.col("label").alias("score"), "prediction", tr.snap_to_grid(F.col("prediction")).alias("snapped")
     )
@@ -374,9 +463,11 @@ def train_score_model(spark: SparkSession, base: str, n_bags: int = 10, rate: fl
 
 def predict_test_scores(spark: SparkSession, base: str) -> DataFrame:
     """Apply the saved feature stages and model to the clean test logs; write id,score as CSV."""
-    if sinks.latest_version(spark, f"{_model_dir(spark)}/manifest") is None:
+    model = load_score_model(spark, base)
+    if model is None:
         train_score_model(spark, base)
-    fitted, pt, bag = load_score_model(spark)
+        model = load_score_model(spark, base)
+    fitted, pt, bag = model
     clean, _ = validate_logs(test_logs(spark, base))
     table = fitted.transform(clean.drop("activity_group"))
     pred = bag.predict(table).select("id", pt.inverse(F.col("prediction")).alias("score"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrace.operators import encoders as enc
@@ -29,6 +29,7 @@ from keytrace.sources.cleaning import distinct_events
 from keytrace.sources.tables import test_logs, train_logs
 
 WORD_LENGTHS = 15
+SIDES = ("up", "down")
 RAW_WORD = [f"n_{k}" for k in range(1, WORD_LENGTHS + 1)]
 
 
@@ -96,15 +97,9 @@ class FittedFeaturizer:
         tz = enc.zscore_rank_means(mp, 3)
         base = base.withColumns({f"tz_{k}": c for k, c in enumerate(tz, 1)})
         base = base.withColumn("tc_ave", sum((F.col(f"tz_{k}") for k in range(2, WORD_LENGTHS + 1)), F.col("tz_1")) / WORD_LENGTHS)
-        events = distinct_events(logs)
-        for name, vocab in (("up", self.vocab_up), ("down", self.vocab_down)):
-            col = "up_event" if name == "up" else "down_event"
-            if not vocab:
-                continue
-            counts = vz.token_counts(events, vz.Vocabulary(col, vocab))
-            arr = vz.count_arrays(counts, len(vocab))
-            wide = arr.select("id", *[F.col("counts")[i].alias(f"{name}_{i}") for i in range(len(vocab))])
-            base = base.join(wide, "id", "left").fillna(0.0, subset=[f"{name}_{i}" for i in range(len(vocab))])
+        for side, vocab in (("up", self.vocab_up), ("down", self.vocab_down)):
+            count = [F.coalesce(F.col(f"{side}_tokens")[token], F.lit(0)).cast("double") for token in vocab]
+            base = base.withColumns({f"{side}_{i}": c for i, c in enumerate(count)})
         keep = ["id"] + preset_columns(self.vocab_down, self.vocab_up)
         return base.select(*keep)
 
@@ -133,9 +128,26 @@ def preset_columns(vocab_down: list[str], vocab_up: list[str]) -> list[str]:
     return cols
 
 
+def _sided(side: str, tokens: Column) -> Column:
+    """Structs (side, token) for an array of tokens."""
+    return F.transform(tokens, lambda t: F.struct(F.lit(side).alias("side"), t.alias("token")))
+
+
 def block_features(logs: DataFrame) -> DataFrame:
-    """The label-free block features of the full preset, one row per session."""
-    return fb.session_features(logs, _full_blocks())
+    """The label-free features of the full preset, one row per session.
+
+    ``up_tokens`` and ``down_tokens`` map each key name of the session to its count, so that
+    vocabularies and their columns need no further look at the events.
+    """
+    none = F.array().cast("array<string>")
+    sides = [_sided(s, F.coalesce(vz.tokens(F.col(f"{s}_event")), none)) for s in SIDES]
+    found = distinct_events(logs).select("id", F.explode(F.concat(*sides)).alias("t")).groupBy("id", "t.side", "t.token").count()
+    counts = found.groupBy("id").agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("side") == s, F.struct("token", "count")))).alias(f"{s}_tokens") for s in SIDES]
+    )
+    nothing = F.create_map().cast("map<string,bigint>")
+    blocks = fb.session_features(logs, _full_blocks()).join(counts, "id", "left")
+    return blocks.withColumns({f"{s}_tokens": F.coalesce(f"{s}_tokens", nothing) for s in SIDES})
 
 
 class SessionFeaturizer:
@@ -151,15 +163,15 @@ class SessionFeaturizer:
         base = blocks.join(label_table, "id")
         ap = enc.fit_class_profile(base, ACTIVITY_COUNT_COLUMNS, smooth=1)
         mp = enc.fit_moment_profile(base, RAW_WORD)
-        labelled_events = logs.join(ids, "id", "left_semi")
-        vocabs = vz.fit_vocabularies(labelled_events, ["down_event", "up_event"])
+        pairs = [_sided(s, F.map_keys(f"{s}_tokens")) for s in SIDES]
+        found = blocks.select(F.explode(F.concat(*pairs)).alias("t")).select("t.*").distinct().collect()
         fitted = FittedFeaturizer(
             {"proportions": ap.proportions},
             {"moments": mp.moments},
-            vocabs["down_event"].tokens,
-            vocabs["up_event"].tokens,
+            sorted(r["token"] for r in found if r["side"] == "down"),
+            sorted(r["token"] for r in found if r["side"] == "up"),
         )
-        raw = fitted.raw(labelled_events, blocks)
+        raw = fitted.raw(logs, blocks)
         cols = preset_columns(fitted.vocab_down, fitted.vocab_up)
         aggs = [F.count(F.lit(1)).alias("_n")]
         for i, c in enumerate(cols):
@@ -241,7 +253,10 @@ def spline_preset_raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preset_spline_features(spark: SparkSession, base: str) -> DataFrame:
-    """46 preset columns, each expanded into 4 quadratic spline bases (184) and standardised."""
+    """46 preset columns, each expanded into 4 quadratic spline bases (184) and standardised.
+
+    Missing values get the mean of their column, 0 once standardised; so do columns with one value only.
+    """
     raw = spline_preset_raw(spark, base).cache()
     knots = tr.fit_splines(raw, SPLINE_BASE)
     cols = {}
@@ -250,7 +265,7 @@ def preset_spline_features(spark: SparkSession, base: str) -> DataFrame:
             cols[f"{c}_s{j}"] = b
     expanded = raw.select("id", *[v.alias(k) for k, v in cols.items()])
     scales = tr.fit_scale(expanded, list(cols))
-    return expanded.select("id", *[v.alias(k) for k, v in tr.scale_columns(scales, with_mean=True).items()])
+    return expanded.select("id", *[F.coalesce(v, F.lit(0.0)).alias(k) for k, v in tr.scale_columns(scales, with_mean=True).items()])
 
 
 POLY_BASE = (
@@ -262,7 +277,10 @@ POLY_BASE = (
 
 
 def preset_polynomial_features(spark: SparkSession, base: str) -> DataFrame:
-    """20 preset columns expanded into all degree-1 and degree-2 terms (230) and standardised."""
+    """20 preset columns expanded into all degree-1 and degree-2 terms (230) and standardised.
+
+    Missing values get the mean of their column before they are expanded.
+    """
     blocks = [
         fb.select_outputs(fb.cursor_block(), ["cp_sum_backstep", "cp_n_backstep", "cp_sum_forwardstep", "cp_n_forwardstep"]),
         fb.select_outputs(fb.word_count_block(), ["wc_changing_nsteps", "wc_step_count", "wc_max"]),
@@ -274,7 +292,8 @@ def preset_polynomial_features(spark: SparkSession, base: str) -> DataFrame:
     ]
     df, lab = _encoded_blocks(spark, base, blocks)
     df = _activity_rank1(_action_time_chisq(df, lab), lab).select("id", *POLY_BASE)
-    filled = df.fillna(0.0, subset=POLY_BASE)
+    means = df.agg(*[F.avg(c).alias(c) for c in POLY_BASE]).first()
+    filled = df.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(means[c] or 0.0)).alias(c) for c in POLY_BASE])
     terms = tr.polynomial_terms(POLY_BASE)
     expanded = filled.select("id", *[c.alias(n) for n, c in terms]).cache()
     scales = tr.fit_scale(expanded, [n for n, _ in terms])

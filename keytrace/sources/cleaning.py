@@ -35,10 +35,6 @@ BLOCK = "_blk"
 BLOCK_WIDTH = 4096
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def activity_group(activity: Column) -> Column:
     """The activity category: Move for any ``Move From .. To ..`` text, Other for unknown values."""
     return (
@@ -66,13 +62,11 @@ def distinct_events(logs: DataFrame, width: int = None) -> DataFrame:
     )
 
 
-def validate_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a log into (clean, quarantine).
+def check_logs(logs: DataFrame) -> DataFrame:
+    """The distinct rows of a log with the ``reason`` why a row is bad, null for clean rows.
 
     A row is bad if a required column is null or a duration, cursor or word count is
-    negative. Exact repeats count once. Two different good rows with the same
-    (id, event_id) both go to quarantine. Clean rows gain ``activity_group``;
-    quarantined rows carry a ``reason``.
+    negative, or if another good row with other values has the same (id, event_id).
     """
     null_reason = F.concat_ws(
         ",", *[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED_LOG_COLUMNS]
@@ -88,19 +82,20 @@ def validate_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates()
         .withColumn("reason", F.nullif(reason, F.lit("")))
     )
-    key = ["id", "event_id"]
-    good = rows.where(F.col("reason").isNull())
-    # count distinct good rows per key without a second exchange: the data is clustered by key
-    copies = F.count(F.lit(1)).over(_key_window(key))
-    good = good.withColumn("_n", copies)
-    clean = good.where(F.col("_n") == 1).drop("_n", "reason").withColumn(
-        "activity_group", activity_group(F.col("activity"))
-    )
-    conflict = good.where(F.col("_n") > 1).drop("_n").withColumn(
-        "reason", F.lit("conflicting rows for (id, event_id)")
-    )
-    quarantine = rows.where(F.col("reason").isNotNull()).unionByName(conflict)
-    return clean, quarantine
+    good = F.count(F.when(F.col("reason").isNull(), 1)).over(_key_window(["id", "event_id"]))
+    conflict = F.when(F.col("_good") > 1, F.lit("conflicting rows for (id, event_id)"))
+    return rows.withColumn("_good", good).withColumn("reason", F.coalesce("reason", conflict)).drop("_good")
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of ``check_logs``: clean rows gain ``activity_group``, the others keep ``reason``."""
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    return clean.withColumn("activity_group", activity_group(F.col("activity"))), checked.where(F.col("reason").isNotNull())
+
+
+def validate_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a log into (clean, quarantine) by the rules of ``check_logs``."""
+    return split_checked(check_logs(logs))
 
 
 def _key_window(key: list[str]):

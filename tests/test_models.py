@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keytrace.operators import models as md
 from keytrace.operators import transforms as tr
 from keytrace.plans import modeling
+from keytrace.sources import sinks
 
 
 def _rmse(a, b):
@@ -168,3 +169,36 @@ def test_stored_features_reload_row_for_row(spark, small):
     loaded = modeling.store_and_reload_features(spark, small, mode="load")
     assert sorted(computed.collect()) == sorted(loaded.collect())
     assert computed.select("n_columns").distinct().count() == 1
+
+
+@pytest.mark.parametrize("make", [lambda: md.KernelRegressor(n_features=20, steps=30), lambda: md.MLPRegressor(layers=(8,), epochs=30)])
+def test_training_does_not_depend_on_partitions(spark, monkeypatch, make):
+    df, _ = _nonlinear_rows(spark)
+    one = make().fit(df, ["x0", "x1"]).predict(df).select("id", "prediction").toPandas().set_index("id")
+    monkeypatch.setattr(md, "ROWS_PER_PARTITION", 50)
+    eight = make().fit(df, ["x0", "x1"]).predict(df).select("id", "prediction").toPandas().set_index("id")
+    assert np.allclose(one["prediction"], eight["prediction"].loc[one.index], atol=1e-8)
+
+
+def test_saved_search_is_reused(spark, small):
+    grid = dict(depth=[2], rate=[0.1, 0.2], subsample=[1.0], min_gain=[0.0, 0.01])
+    ranked = modeling.write_tuning_results(spark, small, grid, rounds=3, k=2).toPandas()
+    assert len(ranked) == 4 and ranked["mean_mse"].is_monotonic_increasing
+    results = sinks.read_published(spark, f"{sinks.output_root(spark)}/tuning/results")
+    assert results.count() == 4
+    pred = modeling.reuse_tuned_model(spark, small).toPandas()
+    assert pred["learning_rate"].unique().tolist() == [ranked["learning_rate"][0]]
+    assert _rmse(pred["score"], pred["prediction"]) < _rmse(pred["score"], np.full(len(pred), pred["score"].mean()))
+
+
+def test_bag_members_err_more_than_their_mean(spark, small):
+    out = modeling.bag_member_errors(spark, small, n_bags=3, rounds=3).toPandas()
+    assert sorted(out["member"]) == [1, 2, 3]
+    assert out["ensemble_rmse"][0] <= out["rmse"].mean() + 1e-12
+
+
+def test_errors_by_score_cover_every_session(spark, small):
+    out = modeling.error_by_score(spark, small, k=2, n_bags=1, rounds=3).toPandas()
+    n_labelled = modeling.featurize(*modeling._labelled_logs(spark, small))[0].count()
+    assert int(out["n_sessions"].sum()) == n_labelled
+    assert (out["rmse"] >= (out["mean_prediction"] - out["score"]).abs() - 1e-9).all()

@@ -25,6 +25,7 @@ FILTERS = 16
 BATCH = 256
 EXCERPTS = 500
 EXCERPT_CHARS = 1024
+TASK_GROUPS = 256
 UNKNOWN = "und"
 
 
@@ -106,8 +107,12 @@ def labelled_excerpts(docs: DataFrame, excerpts: int = EXCERPTS, text: str = "te
     start = F.when(length > 0, F.pmod(F.xxhash64(text), length.cast("long"))).otherwise(0).cast("int") + 1
     rows = docs.where(F.col(text).rlike(r"\p{L}") & F.col(label).isNotNull())
     rows = rows.select(F.substring(F.col(text), start, F.lit(EXCERPT_CHARS)).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("_order"))
-    ranked = rows.withColumn("_rank", F.row_number().over(W.partitionBy("label").orderBy("_order", "text")))
-    return ranked.where(F.col("_rank") <= excerpts).orderBy("label", "_rank").select("text", "label")
+    # every input task offers its first excerpts, so these are thinned out in groups of tasks before a label's come together
+    rows = rows.withColumn("_tasks", F.spark_partition_id() % TASK_GROUPS)
+    for groups in (["label", "_tasks"], ["label"]):
+        rank = F.row_number().over(W.partitionBy(*groups).orderBy("_order", "text"))
+        rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= excerpts)
+    return rows.orderBy("label", "_rank").select("text", "label")
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

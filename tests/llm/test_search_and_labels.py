@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keytrace.llm import language_id, licenses, quality, top_k, url_rules
 from keytrace.llm.shared import read_table
@@ -92,3 +93,14 @@ def test_licences_are_inherited(spark):
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.txt": ("GPL-3.0", "a/b/COPYING"), "a/b/COPYING": ("GPL-3.0", "a/b/COPYING"), "a/y.txt": ("GPL-3.0", "a/y.txt"),
         "z.txt": (None, None), "d/notes.txt": ("MIT", "d/notes.txt"), "d/e.txt": (None, None), "a/b/license_free.txt": ("GPL-3.0", "a/b/COPYING"), None: (None, None),
     }
+
+
+def test_excerpts_do_not_depend_on_how_the_rows_are_dealt_out(spark):
+    rows = [(f"text number {i % 70} of some length", "ab"[i % 2]) for i in range(200)] + [(None, "a"), ("123", "b"), ("unlabelled", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    few, many = (language_id.labelled_excerpts(docs.repartition(n), excerpts=9).collect() for n in (1, 13))
+    assert few == many
+    order = {r["text"]: r["h"] for r in docs.select("text", F.xxhash64("text").alias("h")).collect()}
+    for label in "ab":
+        of_label = sorted((t for t, own in rows[:200] if own == label), key=lambda t: (order[t], t))
+        assert [r["text"] for r in few if r["label"] == label] == of_label[:9]

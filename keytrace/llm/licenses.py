@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytrace.llm.bpe import small_batches
-from keytrace.llm.shared import join_groups
+from keytrace.llm.shared import join_groups, settle
 
 # Short notices that files carry, by licence.
 NOTICES = {
@@ -97,7 +97,8 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarit
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64()))]
             yield pa.RecordBatch.from_arrays([rows.column("path"), *columns], names=["path", "license", "score"])
 
-    own = files.select("path", "text").mapInArrow(run, "path string, license string, score double")
+    # used three times below, so that the texts are read once
+    own = settle(files.select("path", "text").mapInArrow(run, "path string, license string, score double"))
     own = own.withColumn("directory", F.regexp_extract("path", r"^(?s)(.*/)?", 0))
     licence_files = own.where(F.col("license").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
     order = F.struct(-F.col("score"), "path")

@@ -196,7 +196,7 @@ def repeated_windows(texts: list[bytes], copies: np.ndarray, length: int) -> lis
     shared = common_prefixes(data, order)
     # suffixes that are no windows drop out; what neighbours share then is the least in between
     kept = np.flatnonzero(window[order])
-    shared = np.minimum.reduceat(np.append(shared, 0), np.append(kept[:-1] + 1, len(shared)))[:-1] if len(kept) > 1 else np.zeros(0)
+    shared = np.minimum.reduceat(np.append(shared, 0), kept + 1)[:-1]
     close = shared >= length
     found = np.zeros(len(data), bool)
     found[order[kept]] = np.append(False, close) | np.append(close, False)

@@ -86,6 +86,13 @@ def test_suffix_arrays_and_common_prefixes():
             assert shared == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_repeat_that_sorts_last_among_the_windows():
+    # the ends yyz, yz and z are too short for a window and sort after it
+    found = dedup_substrings.repeated_windows([b"ayyyz", b"byyyz"], np.array([1, 1]), 4)
+    assert [f.tolist() for f in found] == [[False, True], [False, True]]
+    assert [f.tolist() for f in dedup_substrings.repeated_windows([b"abcd"], np.array([1]), 4)] == [[False]]
+
+
 def without_repeats(texts, length):
     count = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     for text in texts:

@@ -10,8 +10,9 @@ over the whole corpus would be one sorted list of everything, so the work is cut
 * Each shard sorts the suffixes of its segments (Larsson and Sadakane's refinement: only groups
   that are still equal are sorted again, by what follows them), and takes the common prefixes of
   neighbours from Kasai's inequality. A window that shares ``length`` bytes with another is repeated.
-* An anchor with too many segments is spread over several shards. Each of its windows is then
-  looked up by binary search among the sorted windows of all those shards.
+* An anchor with too many segments is spread over several shards. The hashes of its windows are
+  then counted over all those shards, and each window is joined with its count. No task holds
+  all windows of an anchor, nor all copies of one.
 """
 
 from __future__ import annotations
@@ -247,15 +248,9 @@ def _search_shards(texts: DataFrame, length: int) -> DataFrame:
 
 def _merge_shards(searched: DataFrame) -> DataFrame:
     """Runs of windows of spread anchors that occur in several segments."""
-
-    def run(table: pa.Table) -> pa.Table:
-        hashes = table["hash"].to_numpy()
-        merged = np.sort(hashes)
-        count = np.searchsorted(merged, hashes, side="right") - np.searchsorted(merged, hashes, side="left")
-        return table.select(["anchor", "digest", "first"]).filter(pa.array(count > 1))
-
     windows = searched.where("hashes IS NOT NULL").select("anchor", "digest", F.posexplode("hashes").alias("first", "hash"))
-    found = windows.groupBy("anchor", F.pmod("hash", F.lit(64)).alias("slice")).applyInArrow(run, "anchor long, digest long, first int")
+    repeated = windows.groupBy("anchor", "hash").count().where("count > 1")
+    found = join_groups(windows, repeated, ["anchor", "hash"])
     # neighbouring windows keep their distance to their rank, so that tells the runs apart
     rank = F.row_number().over(W.partitionBy("anchor", "digest").orderBy("first"))
     runs = found.withColumn("run", F.col("first") - rank).groupBy("anchor", "digest", "run").agg(F.min("first").alias("a"), F.max("first").alias("b"))

@@ -111,5 +111,14 @@ def test_repeated_passages_go(spark, monkeypatch, segments):
     assert got == dict(enumerate(without_repeats([(t or "").encode() for t in texts], 64)))
 
 
+def test_copies_of_a_window_in_many_shards_need_not_share_a_task(spark):
+    # segment i has the windows i, 7, 8 and -i; the first row's anchor is not spread
+    rows = [(1, 0, [], [], None)] + [(2, i, [], [], [i, 7, 8, -i]) for i in range(100, 400)] + [(3, 1, [], [], [7, 9])]
+    found = dedup_substrings._merge_shards(spark.createDataFrame(rows, "anchor long, digest long, first array<int>, last array<int>, hashes array<long>"))
+    assert sorted(tuple(r) for r in found.collect()) == [(2, i, 1, 2) for i in range(100, 400)]
+    # a grouped Python function would load all copies of a window at once
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+
+
 def test_passages_in_empty_table(spark):
     assert dedup_substrings.remove_repeats(docs(spark, [])).count() == 0

@@ -1,15 +1,19 @@
 """Licence detection by weighted terms, with inheritance along directories.
 
-Every line of a file is compared with the licence notices by the cosine of their term vectors,
-weighted by how rare a term is among all files. A file without a notice of its own takes the
-licence of the licence file in the nearest directory above it.
+The passages of a file are compared with the full licence texts and with the short notices that
+headers carry, by the cosine of their term vectors, weighted by how rare a term is among all
+files. A passage is as long as the text it is compared with, so that years, holders and code
+around it don't count. A file without a notice of its own takes the licence of the licence file
+in the nearest directory above it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,50 +22,100 @@ from pyspark.sql import functions as F
 from keytrace.llm.bpe import small_batches
 from keytrace.llm.shared import join_groups, settle
 
-# Short notices that files carry, by licence.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-}
+GPL_HEADER = "GNU General Public License as published by the Free Software Foundation, either version {} of the License, or at your option any later version"
+# Short notices and titles. The texts of Creative Commons are told apart by their titles.
+NOTICES = [
+    ("All rights reserved", "All rights reserved"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-4.0", "Attribution 4.0 International"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike 4.0 International"),
+    ("GPL", "GNU General Public License"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", GPL_HEADER.format(2)),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", GPL_HEADER.format(3)),
+    ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
+]
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)\b"
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 SIMILARITY = 0.8
+# In a notice of up to so many terms each one matters, so all must occur.
+SHORT = 8
 
 
-def terms(line: str) -> frozenset[str]:
-    return frozenset(TERM.findall(line.lower()))
+def licence_texts() -> list[tuple[str, str]]:
+    """The full licence texts by licence, without copyright lines."""
+    files = sorted(resources.files("keytrace.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), re.sub(r"(?im)^\s*copyright\b.*$", "", f.read_text("utf-8"))) for f in files]
+
+
+def terms(text: str) -> list[str]:
+    return TERM.findall(text.lower())
 
 
 class Templates:
-    """Notices as weighted vectors; a term that no notice has weighs as much as a term of a single file."""
-
-    def __init__(self, notices: dict[str, str], files: int, containing: dict[str, int]):
-        self.rarest = math.log(files + 1) + 1
-        self.weight = {t: math.log((files + 1) / (containing.get(t, 0) + 1)) + 1 for text in notices.values() for t in terms(text)}
-        self.notices = [(name, terms(text), self.norm(terms(text))) for name, text in sorted(notices.items())]
-
-    def norm(self, words: frozenset[str]) -> float:
-        return math.sqrt(sum(self.weight.get(w, self.rarest) ** 2 for w in words))
-
-    def best(self, text: str) -> tuple[float, str | None]:
-        """The closest notice to any line of the whole text."""
-        best: tuple[float, str | None] = (0.0, None)
-        for line in text.splitlines():
-            words = terms(line)
-            shared = [(name, sum(self.weight[w] ** 2 for w in words & own), norm) for name, own, norm in self.notices if len(words & own) > 1]
-            if shared:
-                own_norm = self.norm(words)
-                score, name = max((dot / own_norm / norm, name) for name, dot, norm in shared)
-                best = max(best, (score, name), key=lambda x: x[0])
+    """Licence texts and notices as weighted vectors; a term that none has weighs as much as a term of a single file."""
+
+    def __init__(self, texts: list[tuple[str, str]], files: int, containing: dict[str, int], similarity: float = SIMILARITY):
+        self.rarest = (math.log(files + 1) + 1) ** 2
+        self.weight = {t: (math.log((files + 1) / (containing.get(t, 0) + 1)) + 1) ** 2 for _, text in texts for t in terms(text)}
+        self.texts = []
+        for name, text in texts:
+            words = terms(text)
+            own = frozenset(words)
+            total = sum(self.weight[w] for w in sorted(own))
+            needed = 1 - 1e-9 if len(own) <= SHORT else similarity
+            # without any of these, the other terms weigh too little for a similar passage
+            telling, rest = set(), total
+            for word in sorted(own, key=lambda w: (-self.weight[w], w)):
+                if rest < needed**2 * total:
+                    break
+                telling.add(word)
+                rest -= self.weight[word]
+            self.texts.append((name, own, frozenset(telling), len(words), total, needed))
+
+    def closest_passage(self, words: list[str], own: frozenset[str], length: int, total: float) -> tuple[float, float]:
+        """The highest cosine of any ``length`` neighbouring words with a text, and the weight of what they share."""
+        count: Counter[str] = Counter()
+        all_, shared, best = 0.0, 0.0, (0.0, 0.0)
+        for i, word in enumerate(words):
+            count[word] += 1
+            if count[word] == 1:
+                weight = self.weight.get(word, self.rarest)
+                all_ += weight
+                shared += weight * (word in own)
+            if i >= length:
+                gone = words[i - length]
+                count[gone] -= 1
+                if not count[gone]:
+                    weight = self.weight.get(gone, self.rarest)
+                    all_ -= weight
+                    shared -= weight * (gone in own)
+            if shared * shared > best[0] ** 2 * all_ * total:
+                best = (shared / math.sqrt(all_ * total), shared)
         return best
 
+    def best(self, text: str) -> tuple[str | None, float | None]:
+        """The licence that most of the text speaks for, and its similarity; a full text outweighs the notices in it."""
+        words = terms(text)
+        distinct = frozenset(words)
+        found: tuple[float, float, str | None] = (0.0, 0.0, None)
+        for name, own, telling, length, total, needed in self.texts:
+            if telling.isdisjoint(distinct) or sum(self.weight[w] for w in own & distinct) < needed**2 * total:
+                continue
+            score, shared = self.closest_passage(words, own, length, total)
+            if score >= needed:
+                found = max(found, (round(shared, 6), min(round(score, 9), 1.0), name), key=lambda x: x[:2])
+        return (found[2], found[1]) if found[2] else (None, None)
+
 
 def _count_terms(files: DataFrame, vocabulary: frozenset[str]) -> dict[str | None, int]:
     """In how many files each term occurs, and under None the number of files."""
@@ -71,34 +125,41 @@ def _count_terms(files: DataFrame, vocabulary: frozenset[str]) -> dict[str | Non
         for rows in small_batches(batches):
             for text in rows.column("text").to_pylist():
                 counts[None] += 1
-                for word in vocabulary & terms(text or ""):
+                for word in vocabulary.intersection(terms(text or "")):
                     counts[word] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"])
 
     return {r["term"]: r["n"] for r in files.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
 
-def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
-    """The licence of every file.
-
-    ``files`` has path (directories separated by ``/``) and text. Returns path, license, score
-    (the similarity to the notice), and licensed_by: the path that carries the notice, the file's
-    own or a licence file's. All but path are null if no notice applies. In a directory with
-    several licence files the most similar counts, then the first by path. Null texts have no
-    notice, null paths no directory; repeated rows get the same result.
-    """
-    counts = _count_terms(files, frozenset().union(*map(terms, notices.values())))
-    templates = Templates(notices, counts.pop(None, 0), counts)
+def find_notices(files: DataFrame, keep: tuple[str, ...] = ("path",), similarity: float = SIMILARITY) -> DataFrame:
+    """The columns in ``keep`` plus license and score, from each file's own text; both are null without a notice."""
+    texts = [*NOTICES, *licence_texts()]
+    counts = _count_terms(files, frozenset(t for _, text in texts for t in terms(text)))
+    templates = Templates(texts, counts.pop(None, 0), counts, similarity)
+    schema = files.select(*keep).schema.add("license", "string").add("score", "double")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in small_batches(batches):
             found = [templates.best(t or "") for t in rows.column("text").to_pylist()]
-            found = [(name, score) if score >= similarity else (None, None) for score, name in found]
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([rows.column("path"), *columns], names=["path", "license", "score"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *columns], names=schema.names)
 
+    return files.select(*keep, "text").mapInArrow(run, schema)
+
+
+def scan_licences(files: DataFrame, keep: tuple[str, ...] = (), similarity: float = SIMILARITY) -> DataFrame:
+    """The licence of every file.
+
+    ``files`` has path (directories separated by ``/``) and text. Returns the columns in ``keep``,
+    path, license, score (the similarity to the licence's text or notice), and licensed_by: the
+    path that carries the notice, the file's own or a licence file's. The last three are null if
+    no notice applies. In a directory with several licence files the most similar counts, then the
+    first by path. Null texts have no notice, null paths no directory; repeated rows get the same
+    result.
+    """
     # used three times below, so that the texts are read once
-    own = settle(files.select("path", "text").mapInArrow(run, "path string, license string, score double"))
+    own = settle(find_notices(files, (*keep, "path"), similarity))
     own = own.withColumn("directory", F.regexp_extract("path", r"^(?s)(.*/)?", 0))
     licence_files = own.where(F.col("license").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
     order = F.struct(-F.col("score"), "path")
@@ -113,6 +174,7 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarit
     joined = join_groups(own, nearest.withColumnRenamed("below", "directory"), ["directory"], "left")
     has_own = F.col("license").isNotNull()
     return joined.select(
+        *keep,
         "path",
         F.coalesce("license", "given.license").alias("license"),
         F.coalesce("score", "given.score").alias("score"),

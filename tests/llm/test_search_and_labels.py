@@ -95,6 +95,21 @@ def test_licences_are_inherited(spark):
     }
 
 
+def test_licence_texts_and_headers():
+    texts = dict(licenses.licence_texts())
+    templates = licenses.Templates([*licenses.NOTICES, *texts.items()], 1000, {w: 500 for w in "a and in is mit of the to under".split()})
+    for name, text in texts.items():  # the holders are made up for the test
+        found, score = templates.best("Copyright (c) 2024 Acme Ltd.\n" + text + "\nint main() { return 0; }" * 50)
+        assert (found, score > 0.9) == (name, True)
+    assert templates.best(texts["MIT"].split("\n", 1)[1])[0] == "MIT"
+    for header, name in {
+        "Copyright 2024 Acme Ltd. Released under the MIT License.": "MIT", "The MIT License (MIT)": "MIT", "GNU GENERAL PUBLIC LICENSE": "GPL",
+        "# under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.": "GPL-3.0",
+        "x = 1\nAll rights reserved.": "All rights reserved", "the license came mit der Post": None, "all rights are reserved": None, "": None,
+    }.items():
+        assert templates.best(header)[0] == name
+
+
 def test_excerpts_do_not_depend_on_how_the_rows_are_dealt_out(spark):
     rows = [(f"text number {i % 70} of some length", "ab"[i % 2]) for i in range(200)] + [(None, "a"), ("123", "b"), ("unlabelled", None)]
     docs = spark.createDataFrame(rows, "text string, lang string")

@@ -107,7 +107,9 @@ def labelled_excerpts(docs: DataFrame, excerpts: int = EXCERPTS, text: str = "te
     start = F.when(length > 0, F.pmod(F.xxhash64(text), length.cast("long"))).otherwise(0).cast("int") + 1
     rows = docs.where(F.col(text).rlike(r"\p{L}") & F.col(label).isNotNull())
     rows = rows.select(F.substring(F.col(text), start, F.lit(EXCERPT_CHARS)).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("_order"))
-    # every input task offers its first excerpts, so these are thinned out in groups of tasks before a label's come together
+    # copies of a text would take the places of others
+    rows = rows.dropDuplicates(["label", "_order"])
+    # every task offers its first excerpts, so these are thinned out in groups of tasks before a label's come together
     rows = rows.withColumn("_tasks", F.spark_partition_id() % TASK_GROUPS)
     for groups in (["label", "_tasks"], ["label"]):
         rank = F.row_number().over(W.partitionBy(*groups).orderBy("_order", "text"))

@@ -117,5 +117,5 @@ def test_excerpts_do_not_depend_on_how_the_rows_are_dealt_out(spark):
     assert few == many
     order = {r["text"]: r["h"] for r in docs.select("text", F.xxhash64("text").alias("h")).collect()}
     for label in "ab":
-        of_label = sorted((t for t, own in rows[:200] if own == label), key=lambda t: (order[t], t))
+        of_label = sorted({t for t, own in rows[:200] if own == label}, key=lambda t: (order[t], t))
         assert [r["text"] for r in few if r["label"] == label] == of_label[:9]

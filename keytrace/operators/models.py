@@ -351,7 +351,11 @@ class MLPRegressor:
 
 @dataclass
 class Bagging:
-    """Mean of base models fitted on row and column samples of the training sessions."""
+    """Mean of base models fitted on row and column samples of the training sessions.
+
+    ``rows`` gives the size of a sample as a number instead of a fraction, up to all sessions. With
+    ``replacement`` a session can be drawn more than once.
+    """
 
     make_base: object
     n_bags: int = 10
@@ -360,9 +364,24 @@ class Bagging:
     seed: int = 17
     parallelism: int = 8
     members: list = field(default_factory=list)
+    rows: int | None = None
+    replacement: bool = False
+
+    def sample(self, df: DataFrame, i: int, fraction: float) -> DataFrame:
+        share = hash_fraction("id", self.seed * 1000 + i)
+        if not self.replacement:
+            return df.where(share < fraction)
+        # how often a session is drawn follows a Poisson distribution
+        times, below, chance = F.lit(0), 0.0, math.exp(-fraction)
+        for k in range(1, 16):
+            below += chance
+            chance *= fraction / k
+            times += (share >= below).cast("int")
+        return df.withColumn("_draw", F.explode(F.array_repeat(F.lit(0), times))).drop("_draw")
 
     def fit(self, df: DataFrame, columns: list[str]) -> "Bagging":
         rnd = random.Random(self.seed)
+        fraction = min(1.0, self.rows / max(1, df.count())) if self.rows else self.row_fraction
         plans = []
         for i in range(self.n_bags):
             k = max(1, int(round(self.col_fraction * len(columns))))
@@ -370,8 +389,7 @@ class Bagging:
 
         def fit_one(plan):
             i, cols = plan
-            rows = df.where(hash_fraction("id", self.seed * 1000 + i) < self.row_fraction)
-            return self.make_base(i).fit(rows, cols)
+            return self.make_base(i).fit(self.sample(df, i, fraction), cols)
 
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             self.members = list(pool.map(fit_one, plans))

@@ -24,9 +24,8 @@ from keytrace.sources import sinks
 from keytrace.sources.cleaning import validate_logs
 from keytrace.sources.tables import test_logs, train_logs
 
-# Full-size settings of the scoring model (rate, depth, rounds, bags).
-FULL_SIZE_GBT = dict(rate=0.01, depth=3, rounds=300)
-FULL_SIZE_BAGS = 100
+# Settings of the scoring model, in training and in its evaluation.
+BAGS, RATE, DEPTH, ROUNDS = 100, 0.01, 3, 300
 
 
 # --------------------------------------------------------------------------- inputs
@@ -157,13 +156,13 @@ def mlp_regression(spark: SparkSession, base: str) -> DataFrame:
 
 def _voting_members(n_bags: int, label_sd: float):
     return {
-        "p_svr": lambda: md.Bagging(lambda i: md.KernelRegressor(seed=i, steps=150), n_bags, 0.5, 1.0, seed=31, parallelism=2),
+        "p_svr": lambda: md.Bagging(lambda i: md.KernelRegressor(C=1000.0, epsilon=1e-3, seed=i), n_bags, col_fraction=1.0, seed=31, parallelism=2, rows=800, replacement=True),
         "p_forest": lambda: md.random_forest(100),
-        "p_enet": lambda: md.Bagging(lambda i: md.elastic_net(0.1, 0.5, label_sd), n_bags, 0.5, 1.0, seed=37),
+        "p_enet": lambda: md.Bagging(lambda i: md.elastic_net(0.1, 0.5, label_sd), n_bags, col_fraction=1.0, seed=37, rows=800, replacement=True),
     }
 
 
-def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 5) -> DataFrame:
+def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 60) -> DataFrame:
     """Plain mean of bagged kernel regression, a random forest and bagged elastic net."""
     train, hold, cols = _split_table(spark, base)
     label_sd = train.agg(F.stddev_pop("label")).first()[0] or 1.0
@@ -176,10 +175,14 @@ def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 5) -> DataFram
     )
 
 
-def _stack_bases(n_bags: int):
+def _stack_boosters(n_bags: int, rounds: int, seed: int) -> md.Bagging:
+    return md.Bagging(lambda i: md.boosted_trees(0.3, 6, rounds, seed=i), n_bags, col_fraction=1.0, seed=seed, rows=100, replacement=True)
+
+
+def _stack_bases(n_bags: int, rounds: int):
     return [
-        ("b_gbt", lambda: md.Bagging(lambda i: md.boosted_trees(0.1, 3, 20, seed=i), n_bags, 0.4, 0.6, seed=41)),
-        ("b_svr", lambda: md.Bagging(lambda i: md.KernelRegressor(seed=i, steps=150), n_bags, 0.5, 1.0, seed=43, parallelism=2)),
+        ("b_gbt", lambda: _stack_boosters(n_bags, rounds, 41)),
+        ("b_svr", lambda: md.Bagging(lambda i: md.KernelRegressor(C=1000.0, epsilon=1e-3, seed=i), n_bags, col_fraction=1.0, seed=43, parallelism=2, rows=100, replacement=True)),
         ("b_forest", lambda: md.random_forest(100)),
     ]
 
@@ -204,18 +207,18 @@ def _predict_bases(models, df: DataFrame) -> DataFrame:
     return out.select("id", "label", *[name for name, _ in models])
 
 
-def stacking_in_sample(spark: SparkSession, base: str, n_bags: int = 3) -> DataFrame:
+def stacking_in_sample(spark: SparkSession, base: str, n_bags: int = 30, rounds: int = 100) -> DataFrame:
     """Bases fitted on the training part; a bagged boosted meta-model on their in-sample predictions."""
     train, hold, cols = _split_table(spark, base)
-    bases = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags)]
+    bases = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags, rounds)]
     names = [n for n, _ in bases]
     meta_in, meta_cols, knots, scale = _meta_features(_predict_bases(bases, train), names)
-    meta = md.Bagging(lambda i: md.boosted_trees(0.1, 3, 20, seed=i), n_bags, 0.4, 0.6, seed=47).fit(meta_in, meta_cols)
+    meta = _stack_boosters(n_bags, rounds, 47).fit(meta_in, meta_cols)
     hold_meta, _, _, _ = _meta_features(_predict_bases(bases, hold), names, knots, scale)
     return _scored(meta.predict(hold_meta))
 
 
-def stacking_out_of_fold(spark: SparkSession, base: str, n_bags: int = 3, folds: int = 5) -> DataFrame:
+def stacking_out_of_fold(spark: SparkSession, base: str, n_bags: int = 30, folds: int = 5, rounds: int = 100) -> DataFrame:
     """Meta-model trained on five-fold out-of-fold base predictions; bases refitted on all training rows.
 
     The features are fitted anew for each fold too, so no prediction rests on its session's label.
@@ -227,15 +230,15 @@ def stacking_out_of_fold(spark: SparkSession, base: str, n_bags: int = 3, folds:
     for k in range(folds):
         others = training & (fold != k)
         table, cols, _ = featurize(logs, lab, lab.where(others).select("id"), blocks)
-        models = [(n, make().fit(table.where(others), cols)) for n, make in _stack_bases(n_bags)]
+        models = [(n, make().fit(table.where(others), cols)) for n, make in _stack_bases(n_bags, rounds)]
         p = _predict_bases(models, table.where(training & (fold == k)))
         oof = p if oof is None else oof.unionByName(p)
-    names = [n for n, _ in _stack_bases(n_bags)]
+    names = [n for n, _ in _stack_bases(n_bags, rounds)]
     meta_in, meta_cols, knots, scale = _meta_features(oof.cache(), names)
-    meta = md.Bagging(lambda i: md.boosted_trees(0.1, 3, 20, seed=i), n_bags, 0.4, 0.6, seed=59).fit(meta_in, meta_cols)
+    meta = _stack_boosters(n_bags, rounds, 59).fit(meta_in, meta_cols)
     table, cols, _ = featurize(logs, lab, lab.where(training).select("id"), blocks)
     train, hold = table.where(training), table.where(~training)
-    refit = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags)]
+    refit = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags, rounds)]
     hold_meta, _, _, _ = _meta_features(_predict_bases(refit, hold), names, knots, scale)
     return _scored(meta.predict(hold_meta))
 
@@ -277,7 +280,7 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 def _fit_score_model(table: DataFrame, cols: list[str], n_bags: int, rate: float, depth: int, rounds: int):
     pt = tr.fit_power_transform(table, "label")
     t = table.withColumn("label", pt.forward(F.col("label")))
-    bag = md.Bagging(lambda i: md.boosted_trees(rate, depth, rounds, seed=i), n_bags, 0.4, 0.6, seed=61).fit(t, cols)
+    bag = md.Bagging(lambda i: md.boosted_trees(rate, depth, rounds, seed=i), n_bags, 0.8, 1.0, seed=61, replacement=True).fit(t, cols)
     return pt, bag
 
 
@@ -297,13 +300,13 @@ def out_of_fold_predictions(spark: SparkSession, base: str, k: int, n_bags: int,
     out = None
     for f in range(k):
         table, cols, _ = featurize(logs, lab, lab.where(fold != f).select("id"), blocks)
-        pt, bag = _fit_score_model(table.where(fold != f), cols, n_bags, 0.1, 3, rounds)
+        pt, bag = _fit_score_model(table.where(fold != f), cols, n_bags, RATE, DEPTH, rounds)
         pred = _predict_score(pt, bag, table.where(fold == f)).select("id", F.lit(f).alias("fold"), "label", "prediction")
         out = pred if out is None else out.unionByName(pred)
     return out
 
 
-def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3, rounds: int = 30) -> DataFrame:
+def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int = BAGS, rounds: int = ROUNDS) -> DataFrame:
     """RMSE of the scoring model on each fold, and their mean and deviation as fold -1."""
     pred = out_of_fold_predictions(spark, base, k, n_bags, rounds)
     found = {r["fold"]: r for r in pred.groupBy("fold").agg(F.count("*").alias("n"), _rmse(F.col("prediction")).alias("rmse")).collect()}
@@ -315,7 +318,7 @@ def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int
     return spark.createDataFrame(rows, "fold int, n_sessions long, rmse double, rmse_sd double")
 
 
-def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3, rounds: int = 30) -> DataFrame:
+def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = BAGS, rounds: int = ROUNDS) -> DataFrame:
     """For each essay score, how far and in which direction the scoring model errs on sessions it has not seen."""
     pred = out_of_fold_predictions(spark, base, k, n_bags, rounds)
     return pred.groupBy(F.col("label").alias("score")).agg(
@@ -324,17 +327,16 @@ def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = 3,
     )
 
 
-# Boosted-tree settings to search: the full grid of 135 and a compact default.
-FULL_GRID = dict(depth=[3, 5, 7], rate=[0.1, 0.01, 0.001], subsample=[0.5, 0.7, 1.0], min_gain=[0.0, 0.001, 0.01, 0.1, 1.0])
-COMPACT_GRID = dict(depth=[2, 3], rate=[0.05, 0.1], subsample=[0.7, 1.0], min_gain=[0.0])
+# Boosted-tree settings to search.
+GRID = dict(depth=[3, 5, 7], rate=[0.1, 0.01, 0.001], subsample=[0.5, 0.7, 1.0], min_gain=[0.0, 0.001, 0.01, 0.1, 1.0])
 
 
-def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 20, k: int = 5) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 100, k: int = 5) -> DataFrame:
     """Every combination of boosted-tree settings, ranked by its mean squared error over ``k`` folds.
 
-    The features are fitted anew for each fold, without its sessions. ``FULL_GRID`` with 100 rounds is the full search.
+    The features are fitted anew for each fold, without its sessions.
     """
-    grid = grid or COMPACT_GRID
+    grid = grid or GRID
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     errors: list[list[float]] = [[] for _ in settings]
     logs, lab = _labelled_logs(spark, base)
@@ -364,7 +366,7 @@ def _search_dir(spark: SparkSession) -> str:
     return f"{sinks.output_root(spark)}/tuning"
 
 
-def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 20, k: int = 5) -> DataFrame:
+def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 100, k: int = 5) -> DataFrame:
     """Run the search, publish the ranked results (Parquet and CSV), and save the best model with its feature stages."""
     root = _search_dir(spark)
     results = sinks.publish_parquet(tune_boosted_trees(spark, base, grid, rounds, k), f"{root}/results")
@@ -444,12 +446,9 @@ def load_score_model(spark: SparkSession, base: str):
     return fitted, pt, bag
 
 
-def train_score_model(spark: SparkSession, base: str, n_bags: int = 10, rate: float = 0.1, depth: int = 3,
-                      rounds: int = 30) -> DataFrame:
-    """Fit features and a bagged boosted-tree scorer on labelled sessions; save them and the in-sample RMSE and R squared.
-
-    The full-size settings are ``FULL_SIZE_BAGS`` bags of ``FULL_SIZE_GBT``.
-    """
+def train_score_model(spark: SparkSession, base: str, n_bags: int = BAGS, rate: float = RATE, depth: int = DEPTH,
+                      rounds: int = ROUNDS) -> DataFrame:
+    """Fit features and a bagged boosted-tree scorer on labelled sessions; save them and the in-sample RMSE and R squared."""
     logs, lab = _labelled_logs(spark, base)
     table, cols, fitted = featurize(logs, lab)
     pt, bag = _fit_score_model(table, cols, n_bags, rate, depth, rounds)

@@ -1,6 +1,8 @@
 """Models, ensembles and evaluation: brute-force checks on small built rows, and
 end-to-end runs of the training jobs on the smallest log folders."""
 
+import inspect
+import itertools
 import math
 
 import numpy as np
@@ -202,3 +204,16 @@ def test_errors_by_score_cover_every_session(spark, small):
     n_labelled = modeling.featurize(*modeling._labelled_logs(spark, small))[0].count()
     assert int(out["n_sessions"].sum()) == n_labelled
     assert (out["rmse"] >= (out["mean_prediction"] - out["score"]).abs() - 1e-9).all()
+
+
+def test_evaluation_judges_the_model_that_is_trained():
+    default = lambda job, name: inspect.signature(job).parameters[name].default
+    for job in (modeling.train_score_model, modeling.cross_validated_rmse, modeling.error_by_score):
+        assert (default(job, "n_bags"), default(job, "rounds")) == (100, 300)
+    assert len(list(itertools.product(*modeling.GRID.values()))) == 135
+
+
+def test_bags_drawn_with_replacement(spark):
+    df = spark.range(20000).select(F.col("id").cast("string").alias("id"))
+    drawn = md.Bagging(None, replacement=True).sample(df, 0, 0.8).groupBy("id").count().toPandas()["count"]
+    assert drawn.sum() == pytest.approx(16000, rel=0.03) and (drawn > 1).sum() == pytest.approx(20000 * 0.1912, rel=0.05)

@@ -150,19 +150,17 @@ def zscore_rank_means(profile: MomentProfile, top: int = 3) -> list[Column]:
     after all classes with a finite distance. Distances are compared after rounding,
     ties to the lower score.
     """
+    # as SQL text: a column object for every class and length would take seconds to build
     out = []
     for i, c in enumerate(profile.columns):
-        x = F.col(c).cast("double")
-        items = []
+        x, items = f"CAST(`{c}` AS DOUBLE)", []
         for score in profile.scores:
-            mean, sd = profile.moments[score][i]
-            mean = 0.0 if mean is None else float(mean)
-            sd = 0.0 if sd is None else float(sd)
+            mean, sd = (0.0 if v is None else float(v) for v in profile.moments[score][i])
             if sd > 0:
-                z, last = F.abs(x - F.lit(mean)) / F.lit(sd), F.lit(False)
+                z, last = f"abs({x} - {mean!r}D) / {sd!r}D", "false"
             else:
-                z, last = F.lit(0.0), F.coalesce(x != F.lit(mean), F.lit(True))
-            items.append(F.struct(last.alias("last"), F.round(z, RANK_DECIMALS).alias("key"), F.lit(score).alias("score")))
-        ranked = ranked_scores(F.slice(F.array_sort(F.array(*items)), 1, top))
-        out.append(F.aggregate(ranked, F.lit(0.0), lambda acc, v: acc + v) / F.size(ranked))
+                z, last = "0D", f"coalesce({x} != {mean!r}D, true)"
+            items.append(f"struct({last} AS last, round({z}, {RANK_DECIMALS}) AS key, {score!r}D AS score)")
+        nearest = f"slice(array_sort(array({', '.join(items)})), 1, {top})"
+        out.append(F.expr(f"aggregate({nearest}, 0D, (total, x) -> total + x.score) / least({top}, {len(items)})"))
     return out

@@ -1,13 +1,10 @@
 """Regression models over session feature tables.
 
-* Trees and linear models are MLlib estimators (distributed training).
-* ``KernelRegressor`` (epsilon-insensitive regression with a radial basis kernel,
-  approximated by random Fourier features) and ``MLPRegressor`` (ReLU network) are
-  trained data-parallel: every optimisation step broadcasts the parameters, each task
-  computes the gradient of its partition with numpy, and the driver adds one small
-  gradient row per partition and takes an Adam step.
-* ``Bagging`` averages models fitted on hash-sampled sessions and random feature
-  subsets; bags are fitted concurrently as independent Spark jobs.
+* The forest and the linear model are MLlib estimators.
+* ``MLPRegressor`` (ReLU network) is trained data-parallel: every optimisation step broadcasts the
+  parameters, each task computes the gradient of its partition with numpy, executors add these up
+  and the driver takes an Adam step.
+* Boosted trees are in ``operators.boosting``; kernel and elastic-net ensembles in ``operators.bagged``.
 
 All models take a DataFrame with ``id``, feature columns and (for fitting) ``label``,
 and predict a ``prediction`` column.
@@ -16,8 +13,6 @@ and predict a ``prediction`` column.
 from __future__ import annotations
 
 import math
-import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -63,9 +58,9 @@ class MLlibRegressor:
     model: object = None
 
     def _estimator(self):
-        from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+        from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
-        cls = {"gbt": GBTRegressor, "forest": RandomForestRegressor, "linear": LinearRegression}[self.kind]
+        cls = {"forest": RandomForestRegressor, "linear": LinearRegression}[self.kind]
         return cls(featuresCol="features", labelCol="label", predictionCol="prediction", **self.params)
 
     def fit(self, df: DataFrame, columns: list[str]) -> "MLlibRegressor":
@@ -87,12 +82,6 @@ class MLlibRegressor:
         return out.drop("features")
 
 
-def boosted_trees(rate: float = 0.01, depth: int = 3, rounds: int = 300, subsample: float = 1.0, seed: int = 1,
-                  min_gain: float = 0.0) -> MLlibRegressor:
-    return MLlibRegressor("gbt", dict(stepSize=rate, maxDepth=depth, maxIter=rounds, subsamplingRate=subsample,
-                                      minInfoGain=min_gain, seed=seed))
-
-
 def random_forest(trees: int = 100, depth: int = 30, seed: int = 1) -> MLlibRegressor:
     """Trees grown fully: 30 levels are the most that MLlib allows."""
     return MLlibRegressor(
@@ -186,76 +175,6 @@ def adam_fit(df: DataFrame, columns: list[str], grad_fn, params: np.ndarray, ste
     return state[:k]
 
 
-@dataclass
-class KernelRegressor:
-    """Epsilon-insensitive regression with an RBF kernel via random Fourier features."""
-
-    C: float = 10000.0
-    epsilon: float = 1e-4
-    n_features: int = 200
-    steps: int = 300
-    lr: float = 0.01
-    seed: int = 3
-    columns: list[str] = field(default_factory=list)
-    state: dict = field(default_factory=dict)
-
-    @staticmethod
-    def _features_fn():
-        """Random Fourier features, as a function shipped by value to the tasks."""
-
-        def phi(X, W, b):
-            return np.sqrt(2.0 / W.shape[1]) * np.cos(X @ W + b)
-
-        return phi
-
-    def fit(self, df: DataFrame, columns: list[str]) -> "KernelRegressor":
-        self.columns = list(columns)
-        d = len(columns)
-        stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                       *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
-        mu = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
-        sd = np.array([stats[f"s{i}"] or 1.0 for i in range(d)])
-        sd[sd == 0] = 1.0
-        gamma = 1.0 / d  # 1 / (features x variance) on standardised features
-        rng = np.random.default_rng(self.seed)
-        W = rng.normal(0.0, math.sqrt(2 * gamma), size=(d, self.n_features))
-        b = rng.uniform(0, 2 * math.pi, size=self.n_features)
-        eps, phi = self.epsilon, self._features_fn()
-
-        def grad(params, X, y):
-            Z = phi((X - mu) / sd, W, b)
-            r = y - (Z @ params[:-1] + params[-1])
-            s = np.where(np.abs(r) > eps, -np.sign(r), 0.0)
-            loss = np.maximum(np.abs(r) - eps, 0.0).sum()
-            return np.concatenate([Z.T @ s, [s.sum(), loss, len(y)]])
-
-        reg = 1.0 / self.C
-
-        def l2(params, n):
-            g = np.zeros_like(params)
-            g[:-1] = reg * params[:-1] / n
-            return g
-
-        params = adam_fit(df, columns, grad, np.zeros(self.n_features + 1), self.steps, self.lr, l2)
-        self.state = {"mu": mu.tolist(), "sd": sd.tolist(), "W": W.tolist(), "b": b.tolist(), "w": params.tolist()}
-        return self
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        import pandas as pd
-
-        st, cols, phi = self.state, self.columns, self._features_fn()
-        mu, sd, W, b, w = (np.asarray(st[k]) for k in ("mu", "sd", "W", "b", "w"))
-
-        def part(batches):
-            for p in batches:
-                X = p[cols].to_numpy(dtype="float64")
-                out = p.copy()
-                out["prediction"] = phi((X - mu) / sd, W, b) @ w[:-1] + w[-1]
-                yield out
-
-        return df.mapInPandas(part, _with_prediction(df))
-
-
 @dataclass
 class MLPRegressor:
     """ReLU network with a linear output, squared error, full-batch Adam."""
@@ -346,67 +265,6 @@ class MLPRegressor:
         return df.mapInPandas(part, _with_prediction(df))
 
 
-# --------------------------------------------------------------------------- ensembles
-
-
-@dataclass
-class Bagging:
-    """Mean of base models fitted on row and column samples of the training sessions.
-
-    ``rows`` gives the size of a sample as a number instead of a fraction, up to all sessions. With
-    ``replacement`` a session can be drawn more than once.
-    """
-
-    make_base: object
-    n_bags: int = 10
-    row_fraction: float = 0.4
-    col_fraction: float = 0.6
-    seed: int = 17
-    parallelism: int = 8
-    members: list = field(default_factory=list)
-    rows: int | None = None
-    replacement: bool = False
-
-    def sample(self, df: DataFrame, i: int, fraction: float) -> DataFrame:
-        share = hash_fraction("id", self.seed * 1000 + i)
-        if not self.replacement:
-            return df.where(share < fraction)
-        # how often a session is drawn follows a Poisson distribution
-        times, below, chance = F.lit(0), 0.0, math.exp(-fraction)
-        for k in range(1, 16):
-            below += chance
-            chance *= fraction / k
-            times += (share >= below).cast("int")
-        return df.withColumn("_draw", F.explode(F.array_repeat(F.lit(0), times))).drop("_draw")
-
-    def fit(self, df: DataFrame, columns: list[str]) -> "Bagging":
-        rnd = random.Random(self.seed)
-        fraction = min(1.0, self.rows / max(1, df.count())) if self.rows else self.row_fraction
-        plans = []
-        for i in range(self.n_bags):
-            k = max(1, int(round(self.col_fraction * len(columns))))
-            plans.append((i, sorted(rnd.sample(list(columns), k), key=columns.index)))
-
-        def fit_one(plan):
-            i, cols = plan
-            return self.make_base(i).fit(self.sample(df, i, fraction), cols)
-
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            self.members = list(pool.map(fit_one, plans))
-        return self
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        # every member appends one column to the same rows: a chain of narrow
-        # transforms, with no join and no shuffle however many bags there are
-        out = df
-        names = []
-        for i, m in enumerate(self.members):
-            out = add_prediction(m, out, f"_b{i}")
-            names.append(f"_b{i}")
-        mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / len(names)
-        return out.withColumn("prediction", mean).drop(*names)
-
-
 def add_prediction(model, df: DataFrame, name: str) -> DataFrame:
     """``df`` with the model's prediction appended as column ``name`` (rows unchanged)."""
     return model.predict(df.drop("prediction")).withColumnRenamed("prediction", name)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from keytrace.operators import features as fb
 from keytrace.operators import models as md
 from keytrace.operators import transforms as tr
+from keytrace.operators.bagged import BaggedElasticNet, KernelRegressor
+from keytrace.operators.boosting import BoostedTrees, Member
 from keytrace.plans.presets import FittedFeaturizer, SessionFeaturizer, block_features
 from keytrace.plans.profiles import labels
 from keytrace.sources import sinks
@@ -49,15 +53,35 @@ def featurize(logs: DataFrame, lab: DataFrame, fit_ids: DataFrame | None = None,
     ``blocks`` may pass the label-free block features of ``logs`` when several fits share them.
     """
     fit_lab = lab if fit_ids is None else lab.join(fit_ids, "id", "left_semi")
-    fit_logs = logs.join(fit_lab.select("id"), "id", "left_semi")
     # label-free block features of every session, computed once and shared by fit and transform
     if blocks is None:
         blocks = block_features(logs).cache()
-    fitted = SessionFeaturizer().fit(fit_logs, fit_lab, blocks)
-    table = fitted.transform(logs, blocks).join(lab.withColumnRenamed("score", "label"), "id")
+    fitted, raw = SessionFeaturizer().fit_raw(fit_lab, blocks)
+    table = fitted.scaled(raw).join(lab.withColumnRenamed("score", "label"), "id")
     return table.cache(), fitted.columns, fitted
 
 
+def _each_fold(spark: SparkSession, base: str, fold: Column, k: int, work: Callable, among: Column | None = None) -> list:
+    """The results of ``work(f, training, held_out, columns)`` for each of ``k`` folds, in order.
+
+    Features are fitted anew for each fold, on the sessions ``among`` all that lie in the others.
+    Block features carry no label, so one pass over the logs serves every fold. The folds run side
+    by side, since most of their time goes into planning many small jobs.
+    """
+    logs, lab = _labelled_logs(spark, base)
+    blocks = block_features(logs).cache()
+    blocks.count()
+    among = F.lit(True) if among is None else among
+
+    def one(f: int):
+        others = among & (fold != f)
+        table, cols, _ = featurize(logs, lab, lab.where(others).select("id"), blocks)
+        return work(f, table.where(others), table.where(among & (fold == f)), cols)
+
+    with ThreadPoolExecutor(k) as pool:
+        return list(pool.map(one, range(k)))
+
+
 def _split_table(spark: SparkSession, base: str, train_fraction: float = 0.8, seed: int = 7):
     logs, lab = _labelled_logs(spark, base)
     train_ids = lab.where(md.hash_fraction("id", seed) < train_fraction).select("id")
@@ -88,33 +112,31 @@ def random_forest(spark: SparkSession, base: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, base: str, rate: float = 0.01, depth: int = 3, rounds: int = 300) -> DataFrame:
     """Gradient-boosted trees (full-size settings) on 80% of sessions; held-out predictions."""
     train, hold, cols = _split_table(spark, base)
-    model = md.boosted_trees(rate, depth, rounds).fit(train, cols)
-    return _scored(model.predict(hold))
+    return _scored(BoostedTrees([Member(rate=rate, depth=depth, rounds=rounds)]).fit(train, cols).predict(hold))
 
 
-def bagging_ensemble(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100) -> DataFrame:
-    """Mean of boosted-tree models, each on 40% of training sessions and 60% of features."""
-    bag, hold = _fit_bags(spark, base, n_bags, rounds)
-    return _scored(bag.predict(hold)).withColumn("n_bags", F.lit(n_bags).cast("int"))
+def _sampled_boosters(n_bags: int, rounds: int) -> BoostedTrees:
+    """Boosted trees, each on 40% of the sessions and 60% of the features."""
+    return BoostedTrees([Member(seed=23_000 + i, share=0.4, rounds=rounds) for i in range(n_bags)], column_share=0.6)
 
 
-def _fit_bags(spark: SparkSession, base: str, n_bags: int, rounds: int) -> tuple[md.Bagging, DataFrame]:
+def bagging_ensemble(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100) -> DataFrame:
+    """Mean of boosted-tree models, each on 40% of training sessions and 60% of features."""
     train, hold, cols = _split_table(spark, base)
-    return md.Bagging(lambda i: md.boosted_trees(0.1, 3, rounds, seed=i), n_bags, 0.4, 0.6, seed=23).fit(train, cols), hold
+    pred = _sampled_boosters(n_bags, rounds).fit(train, cols).predict(hold)
+    return _scored(pred).withColumn("n_bags", F.lit(n_bags).cast("int"))
 
 
 def bag_member_errors(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100) -> DataFrame:
     """Held-out RMSE of each member of ``bagging_ensemble`` next to that of their mean, to show what averaging gains."""
-    bag, hold = _fit_bags(spark, base, n_bags, rounds)
-    names = [f"m{i}" for i in range(1, n_bags + 1)]
-    for name, member in zip(names, bag.members):
-        hold = md.add_prediction(member, hold, name)
-    mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / n_bags
-    all_errors = hold.agg(
-        F.count("*").alias("n_sessions"), _rmse(mean).alias("ensemble_rmse"),
-        F.array(*[F.struct(F.lit(i).alias("member"), _rmse(F.col(n)).alias("rmse")) for i, n in enumerate(names, 1)]).alias("members"),
-    )
-    return all_errors.select(F.explode("members").alias("m"), "*").select("m.member", "n_sessions", "m.rmse", "ensemble_rmse")
+    train, hold, cols = _split_table(spark, base)
+    bag = _sampled_boosters(n_bags, rounds).fit(train, cols)
+    pred = bag.member_predictions(bag.predict(hold).select("label", "prediction", *cols))
+    each = pred.select("label", "prediction", F.posexplode("predictions").alias("member", "own"))
+    errors = each.groupBy((F.col("member") + 1).alias("member")).agg(
+        F.count("*").alias("n_sessions"), _rmse(F.col("own")).alias("rmse"), _rmse(F.col("prediction")).alias("ensemble_rmse"))
+    # the same sessions in another order may differ in the last digit
+    return errors.withColumn("ensemble_rmse", F.round("ensemble_rmse", 12))
 
 
 def elastic_net(spark: SparkSession, base: str, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
@@ -132,10 +154,9 @@ def elastic_net(spark: SparkSession, base: str, alpha: float = 0.1, l1_ratio: fl
 
 
 def kernel_regression(spark: SparkSession, base: str, C: float = 10000.0, epsilon: float = 1e-4) -> DataFrame:
-    """Epsilon-insensitive RBF-kernel regression (random Fourier features) on 80% of sessions."""
+    """Epsilon-insensitive RBF-kernel regression on 80% of sessions."""
     train, hold, cols = _split_table(spark, base)
-    model = md.KernelRegressor(C=C, epsilon=epsilon).fit(train, cols)
-    return _scored(model.predict(hold))
+    return _scored(KernelRegressor(C, epsilon).fit(train, cols).predict(hold))
 
 
 def mlp_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -154,35 +175,37 @@ def mlp_regression(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- ensembles
 
 
-def _voting_members(n_bags: int, label_sd: float):
+# Sessions drawn with replacement for each member of the voting ensemble.
+VOTING_ROWS = 800
+
+
+def _voting_members(n_bags: int) -> dict:
     return {
-        "p_svr": lambda: md.Bagging(lambda i: md.KernelRegressor(C=1000.0, epsilon=1e-3, seed=i), n_bags, col_fraction=1.0, seed=31, parallelism=2, rows=800, replacement=True),
-        "p_forest": lambda: md.random_forest(100),
-        "p_enet": lambda: md.Bagging(lambda i: md.elastic_net(0.1, 0.5, label_sd), n_bags, col_fraction=1.0, seed=37, rows=800, replacement=True),
+        "p_svr": KernelRegressor(1000.0, 1e-3, n_bags, VOTING_ROWS, seed=31),
+        "p_forest": md.random_forest(100),
+        "p_enet": BaggedElasticNet(0.1, 0.5, n_bags, VOTING_ROWS, seed=37),
     }
 
 
 def voting_ensemble(spark: SparkSession, base: str, n_bags: int = 60) -> DataFrame:
     """Plain mean of bagged kernel regression, a random forest and bagged elastic net."""
-    train, hold, cols = _split_table(spark, base)
-    label_sd = train.agg(F.stddev_pop("label")).first()[0] or 1.0
-    out = hold
-    for name, make in _voting_members(n_bags, label_sd).items():
-        out = md.add_prediction(make().fit(train, cols), out, name)
+    train, out, cols = _split_table(spark, base)
+    for name, model in _voting_members(n_bags).items():
+        out = md.add_prediction(model.fit(train, cols), out, name)
     return out.select(
         "id", F.col("label").alias("score"), "p_svr", "p_forest", "p_enet",
         ((F.col("p_svr") + F.col("p_forest") + F.col("p_enet")) / 3).alias("prediction"),
     )
 
 
-def _stack_boosters(n_bags: int, rounds: int, seed: int) -> md.Bagging:
-    return md.Bagging(lambda i: md.boosted_trees(0.3, 6, rounds, seed=i), n_bags, col_fraction=1.0, seed=seed, rows=100, replacement=True)
+def _stack_boosters(n_bags: int, rounds: int, seed: int) -> BoostedTrees:
+    return BoostedTrees([Member(seed * 1000 + i, replacement=True, rate=0.3, depth=6, rounds=rounds) for i in range(n_bags)], rows=100)
 
 
 def _stack_bases(n_bags: int, rounds: int):
     return [
         ("b_gbt", lambda: _stack_boosters(n_bags, rounds, 41)),
-        ("b_svr", lambda: md.Bagging(lambda i: md.KernelRegressor(C=1000.0, epsilon=1e-3, seed=i), n_bags, col_fraction=1.0, seed=43, parallelism=2, rows=100, replacement=True)),
+        ("b_svr", lambda: KernelRegressor(1000.0, 1e-3, n_bags, 100, seed=43)),
         ("b_forest", lambda: md.random_forest(100)),
     ]
 
@@ -223,21 +246,16 @@ def stacking_out_of_fold(spark: SparkSession, base: str, n_bags: int = 30, folds
 
     The features are fitted anew for each fold too, so no prediction rests on its session's label.
     """
-    logs, lab = _labelled_logs(spark, base)
-    blocks = block_features(logs).cache()
-    training, fold = md.hash_fraction("id", 7) < 0.8, md.fold_column(folds, 53)
-    oof = None
-    for k in range(folds):
-        others = training & (fold != k)
-        table, cols, _ = featurize(logs, lab, lab.where(others).select("id"), blocks)
-        models = [(n, make().fit(table.where(others), cols)) for n, make in _stack_bases(n_bags, rounds)]
-        p = _predict_bases(models, table.where(training & (fold == k)))
-        oof = p if oof is None else oof.unionByName(p)
+    training = md.hash_fraction("id", 7) < 0.8
+
+    def predict_fold(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> DataFrame:
+        return _predict_bases([(n, make().fit(others, cols)) for n, make in _stack_bases(n_bags, rounds)], fold)
+
+    oof = reduce(DataFrame.unionByName, _each_fold(spark, base, md.fold_column(folds, 53), folds, predict_fold, training))
     names = [n for n, _ in _stack_bases(n_bags, rounds)]
     meta_in, meta_cols, knots, scale = _meta_features(oof.cache(), names)
     meta = _stack_boosters(n_bags, rounds, 59).fit(meta_in, meta_cols)
-    table, cols, _ = featurize(logs, lab, lab.where(training).select("id"), blocks)
-    train, hold = table.where(training), table.where(~training)
+    train, hold, cols = _split_table(spark, base)
     refit = [(n, make().fit(train, cols)) for n, make in _stack_bases(n_bags, rounds)]
     hold_meta, _, _, _ = _meta_features(_predict_bases(refit, hold), names, knots, scale)
     return _scored(meta.predict(hold_meta))
@@ -280,11 +298,11 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 def _fit_score_model(table: DataFrame, cols: list[str], n_bags: int, rate: float, depth: int, rounds: int):
     pt = tr.fit_power_transform(table, "label")
     t = table.withColumn("label", pt.forward(F.col("label")))
-    bag = md.Bagging(lambda i: md.boosted_trees(rate, depth, rounds, seed=i), n_bags, 0.8, 1.0, seed=61, replacement=True).fit(t, cols)
-    return pt, bag
+    members = [Member(61_000 + i, share=0.8, replacement=True, rate=rate, depth=depth, rounds=rounds) for i in range(n_bags)]
+    return pt, BoostedTrees(members).fit(t, cols)
 
 
-def _predict_score(pt: tr.PowerTransform, bag: md.Bagging, table: DataFrame) -> DataFrame:
+def _predict_score(pt: tr.PowerTransform, bag: BoostedTrees, table: DataFrame) -> DataFrame:
     return bag.predict(table).withColumn("prediction", pt.inverse(F.col("prediction")))
 
 
@@ -293,17 +311,12 @@ def out_of_fold_predictions(spark: SparkSession, base: str, k: int, n_bags: int,
 
     Encoders, scaler, label transform and model are all refitted for each fold.
     """
-    logs, lab = _labelled_logs(spark, base)
-    fold = md.fold_column(k, 67)
-    # block features carry no label: one pass over the logs serves every fold
-    blocks = block_features(logs).cache()
-    out = None
-    for f in range(k):
-        table, cols, _ = featurize(logs, lab, lab.where(fold != f).select("id"), blocks)
-        pt, bag = _fit_score_model(table.where(fold != f), cols, n_bags, RATE, DEPTH, rounds)
-        pred = _predict_score(pt, bag, table.where(fold == f)).select("id", F.lit(f).alias("fold"), "label", "prediction")
-        out = pred if out is None else out.unionByName(pred)
-    return out
+
+    def predict_fold(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> DataFrame:
+        pt, bag = _fit_score_model(others, cols, n_bags, RATE, DEPTH, rounds)
+        return _predict_score(pt, bag, fold).select("id", F.lit(f).alias("fold"), "label", "prediction")
+
+    return reduce(DataFrame.unionByName, _each_fold(spark, base, md.fold_column(k, 67), k, predict_fold))
 
 
 def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int = BAGS, rounds: int = ROUNDS) -> DataFrame:
@@ -318,6 +331,25 @@ def cross_validated_rmse(spark: SparkSession, base: str, k: int = 5, n_bags: int
     return spark.createDataFrame(rows, "fold int, n_sessions long, rmse double, rmse_sd double")
 
 
+def compare_models(spark: SparkSession, base: str, k: int = 5, n_bags: int = 60, boosters: int = 50, rounds: int = 100) -> DataFrame:
+    """The candidate models by their RMSE on the same ``k`` folds, to choose the one to submit."""
+    names = ("kernel", "forest", "elastic")
+
+    def errors_of(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> list:
+        models = dict(zip(names, _voting_members(n_bags).values())) | {"boosting": _sampled_boosters(boosters, rounds)}
+        for name, model in models.items():
+            fold = md.add_prediction(model.fit(others, cols), fold, name)
+        fold = fold.withColumn("vote", sum(F.col(n) for n in names) / len(names))
+        each = F.explode(F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("own")) for n in (*models, "vote")]))
+        errors = fold.select("label", each.alias("m")).groupBy("m.model")
+        return errors.agg(F.count("*").alias("n"), _rmse(F.col("m.own")).alias("rmse")).collect()
+
+    rows = [(r.model, r.n, r.rmse) for part in _each_fold(spark, base, md.fold_column(k, 67), k, errors_of) for r in part]
+    found = spark.createDataFrame(rows, "model string, n long, rmse double").groupBy("model").agg(
+        F.sum("n").alias("n_sessions"), F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
+    return found.withColumn("rank", F.row_number().over(Window.orderBy("mean_rmse", "model")).cast("int"))
+
+
 def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = BAGS, rounds: int = ROUNDS) -> DataFrame:
     """For each essay score, how far and in which direction the scoring model errs on sessions it has not seen."""
     pred = out_of_fold_predictions(spark, base, k, n_bags, rounds)
@@ -338,28 +370,18 @@ def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None,
     """
     grid = grid or GRID
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    errors: list[list[float]] = [[] for _ in settings]
-    logs, lab = _labelled_logs(spark, base)
-    fold = md.fold_column(k, 71)
-    blocks = block_features(logs).cache()
-    for f in range(k):
-        table, cols, _ = featurize(logs, lab, lab.where(fold != f).select("id"), blocks)
-        train, hold = table.where(fold != f), table.where(fold == f)
-        if hold.isEmpty():
-            continue
-
-        def error(setting: dict) -> float:
-            model = md.boosted_trees(rounds=rounds, **setting).fit(train, cols)
-            return md.rmse(model.predict(hold), "label") ** 2
-
-        with ThreadPoolExecutor(8) as pool:
-            for found, value in zip(errors, pool.map(error, settings)):
-                found.append(value)
-        table.unpersist()
-    blocks.unpersist()
-    rows = [(s["depth"], s["rate"], s["subsample"], s["min_gain"], rounds, sum(e) / len(e)) for s, e in zip(settings, errors)]
+
+    def errors_of(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> list:
+        # every setting is a member of one model, so all are fitted and judged together
+        pred = BoostedTrees([Member(rounds=rounds, **s) for s in settings]).fit(others, cols).member_predictions(fold)
+        each = pred.select("label", F.posexplode("predictions").alias("setting", "own"))
+        return each.groupBy("setting").agg(F.avg((F.col("label") - F.col("own")) ** 2).alias("mse")).collect()
+
+    errors = [e for part in _each_fold(spark, base, md.fold_column(k, 71), k, errors_of) for e in part]
+    found = [[e.mse for e in errors if e.setting == i] for i in range(len(settings))]
+    rows = [(s["depth"], s["rate"], s["subsample"], s["min_gain"], rounds, sum(e) / len(e) if e else None) for s, e in zip(settings, found)]
     res = spark.createDataFrame(rows, "max_depth int, learning_rate double, subsample double, min_gain double, rounds int, mean_mse double")
-    return res.withColumn("rank", F.rank().over(Window.orderBy("mean_mse")).cast("int")).orderBy("rank")
+    return res.withColumn("rank", F.rank().over(Window.orderBy(F.asc_nulls_last("mean_mse"))).cast("int")).orderBy("rank")
 
 
 def _search_dir(spark: SparkSession) -> str:
@@ -375,9 +397,9 @@ def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = Non
     ranked.coalesce(1).write.option("header", True).csv(f"{root}/results_csv/{name}")
     best = ranked.first().asDict()
     table, cols, fitted = featurize(*_labelled_logs(spark, base))
-    model = md.boosted_trees(best["learning_rate"], best["max_depth"], best["rounds"], best["subsample"], min_gain=best["min_gain"]).fit(table, cols)
-    model.model.write().save(f"{root}/models/{name}")
-    saved = {"source": base, "model": f"{root}/models/{name}", "columns": cols, "features": fitted.to_json(), "settings": best}
+    chosen = Member(rate=best["learning_rate"], depth=best["max_depth"], rounds=best["rounds"], subsample=best["subsample"], min_gain=best["min_gain"])
+    model = sinks.publish_parquet(BoostedTrees([chosen]).fit(table, cols).to_table(spark), f"{root}/model")
+    saved = {"source": base, "model": model, "features": fitted.to_json(), "settings": best}
     # written last: a partly saved search is never loaded
     sinks.publish_parquet(spark.createDataFrame([(json.dumps(saved),)], "manifest string"), f"{root}/manifest")
     return ranked
@@ -396,13 +418,11 @@ def reuse_tuned_model(spark: SparkSession, base: str) -> DataFrame:
 
     Publishes the error metrics of the predictions too.
     """
-    from pyspark.ml.regression import GBTRegressionModel
-
     folder = f"{_search_dir(spark)}/manifest"
     if _saved(spark, folder, base) is None:
         write_tuning_results(spark, base)
     saved = _saved(spark, folder, base)
-    model = md.MLlibRegressor("gbt", {}, saved["columns"], GBTRegressionModel.load(saved["model"]))
+    model = BoostedTrees.from_table(spark.read.parquet(saved["model"]))
     logs, lab = _labelled_logs(spark, base)
     table = FittedFeaturizer.from_json(saved["features"]).transform(logs).join(lab, "id")
     pred = model.predict(table).select("id", "score", "prediction")
@@ -418,32 +438,23 @@ def _model_dir(spark: SparkSession) -> str:
     return f"{sinks.output_root(spark)}/score_model"
 
 
-def save_score_model(spark: SparkSession, base: str, fitted: FittedFeaturizer, pt: tr.PowerTransform, bag: md.Bagging) -> str:
+def save_score_model(spark: SparkSession, base: str, fitted: FittedFeaturizer, pt: tr.PowerTransform, bag: BoostedTrees) -> str:
     root = _model_dir(spark)
     stamp = sinks.publish_parquet(spark.createDataFrame([(fitted.to_json(),)], "state string"), f"{root}/featurizer")
-    paths = []
-    for i, m in enumerate(bag.members):
-        p = f"{stamp}_bag{i}"
-        m.model.write().save(p)
-        paths.append({"path": p, "columns": m.columns})
-    manifest = json.dumps({"source": base, "featurizer": stamp, "power": pt.to_dict(), "members": paths})
+    trees = sinks.publish_parquet(bag.to_table(spark), f"{root}/trees")
+    manifest = json.dumps({"source": base, "featurizer": stamp, "power": pt.to_dict(), "trees": trees})
     # the manifest is written last: a partly saved model is never loaded
     return sinks.publish_parquet(spark.createDataFrame([(manifest,)], "manifest string"), f"{root}/manifest")
 
 
 def load_score_model(spark: SparkSession, base: str):
     """The newest scoring model if it was trained on the tables in ``base``, else None."""
-    from pyspark.ml.regression import GBTRegressionModel
-
     m = _saved(spark, f"{_model_dir(spark)}/manifest", base)
     if m is None:
         return None
     fitted = FittedFeaturizer.from_json(spark.read.parquet(m["featurizer"]).first()["state"])
     pt = tr.PowerTransform(**m["power"])
-    members = [md.MLlibRegressor("gbt", {}, x["columns"], GBTRegressionModel.load(x["path"])) for x in m["members"]]
-    bag = md.Bagging(None, len(members))
-    bag.members = members
-    return fitted, pt, bag
+    return fitted, pt, BoostedTrees.from_table(spark.read.parquet(m["trees"]))
 
 
 def train_score_model(spark: SparkSession, base: str, n_bags: int = BAGS, rate: float = RATE, depth: int = DEPTH,

@@ -39,7 +39,7 @@ def _full_blocks() -> list[fb.FeatureBlock]:
         fb.word_count_block(),
         fb.text_flags_block(),
         fb.select_outputs(fb.single_q_block(), ["tc_6"]),
-        fb.word_length_block(WORD_LENGTHS, log=True),
+        fb.word_length_block(WORD_LENGTHS - 1, log=True),
         fb.word_length_block(WORD_LENGTHS, log=False, prefix="n_", name="wr"),
         fb.activity_counts_block(),
         fb.activity_time_block(),
@@ -85,7 +85,7 @@ class FittedFeaturizer:
         mp = enc.MomentProfile(RAW_WORD, self.moment_profile["moments"], {})
         return ap, mp
 
-    def raw(self, logs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    def raw(self, logs: DataFrame | None, blocks: DataFrame | None = None) -> DataFrame:
         """Unscaled preset columns for every session of ``logs`` (NULLs kept).
 
         ``blocks`` may pass the already computed block features of these logs.
@@ -105,7 +105,10 @@ class FittedFeaturizer:
 
     def transform(self, logs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
         """Imputed and scaled preset columns, one row per session."""
-        raw = self.raw(logs, blocks)
+        return self.scaled(self.raw(logs, blocks))
+
+    def scaled(self, raw: DataFrame) -> DataFrame:
+        """The result of ``raw`` with nulls imputed, divided by the training deviations."""
         return raw.select(
             "id",
             *[
@@ -119,7 +122,8 @@ def preset_columns(vocab_down: list[str], vocab_up: list[str]) -> list[str]:
     cols = ["cp_sum_backstep", "cp_n_backstep", "cp_sum_forwardstep", "cp_n_forwardstep", "average_cp"]
     cols += ["wc_changing_nsteps", "wc_step_count", "wc_max", "wc_change_stat", "interaction"]
     cols += [f"tc_{i}" for i in range(1, 7)]
-    cols += [f"wl_{k}" for k in range(1, WORD_LENGTHS + 1)]
+    # the z-score encodings look one length further than the log counts
+    cols += [f"wl_{k}" for k in range(1, WORD_LENGTHS)]
     cols += [f"tz_{k}" for k in range(1, WORD_LENGTHS + 1)] + ["tc_ave"]
     cols += ["act_chisq"] + ACTIVITY_COUNT_COLUMNS
     cols += [f"at_{s}" for _, s in fb.ACTIVITY_CATEGORIES]
@@ -158,8 +162,16 @@ class SessionFeaturizer:
 
         ``blocks`` may pass precomputed ``block_features`` of (at least) these sessions.
         """
+        return self.fit_raw(label_table, blocks if blocks is not None else block_features(logs))[0]
+
+    def fit_raw(self, label_table: DataFrame, every: DataFrame) -> tuple[FittedFeaturizer, DataFrame]:
+        """Learn the preset from the labelled ones of the sessions whose block features are ``every``.
+
+        Also returns the unscaled preset columns of every session, persisted, so that transforming
+        the same sessions doesn't work them out again.
+        """
         ids = label_table.select("id")
-        blocks = (blocks if blocks is not None else block_features(logs)).join(ids, "id", "left_semi")
+        blocks = every.join(ids, "id", "left_semi")
         base = blocks.join(label_table, "id")
         ap = enc.fit_class_profile(base, ACTIVITY_COUNT_COLUMNS, smooth=1)
         mp = enc.fit_moment_profile(base, RAW_WORD)
@@ -171,7 +183,8 @@ class SessionFeaturizer:
             sorted(r["token"] for r in found if r["side"] == "down"),
             sorted(r["token"] for r in found if r["side"] == "up"),
         )
-        raw = fitted.raw(logs, blocks)
+        everyone = fitted.raw(None, every).persist()
+        raw = everyone.join(ids, "id", "left_semi")
         cols = preset_columns(fitted.vocab_down, fitted.vocab_up)
         aggs = [F.count(F.lit(1)).alias("_n")]
         for i, c in enumerate(cols):
@@ -186,7 +199,7 @@ class SessionFeaturizer:
             fitted.means[c] = mean
             fitted.scales[c] = var ** 0.5 if var > 0 else 1.0
         fitted.columns = cols
-        return fitted
+        return fitted, everyone
 
 
 def session_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -194,8 +207,8 @@ def session_feature_table(spark: SparkSession, base: str) -> DataFrame:
     logs, lab = train_logs(spark, base), labels(spark, base)
     logs = logs.join(lab.select("id"), "id", "left_semi")
     blocks = block_features(logs).cache()
-    fitted = SessionFeaturizer().fit(logs, lab, blocks)
-    return fitted.transform(logs, blocks)
+    fitted, raw = SessionFeaturizer().fit_raw(lab, blocks)
+    return fitted.scaled(raw)
 
 
 # --------------------------------------------------------------------------- other presets

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keytrace.operators import bagged
 from keytrace.operators import models as md
 from keytrace.operators import transforms as tr
+from keytrace.operators.bagged import BaggedElasticNet, KernelRegressor
 from keytrace.plans import modeling
 from keytrace.sources import sinks
 
@@ -82,22 +84,6 @@ def test_elastic_net_reaches_the_minimum(spark):
     assert got <= best * (1 + 1e-6)
 
 
-def test_bagging_prediction_is_the_mean_of_its_members(spark):
-    rng = np.random.default_rng(5)
-    X = rng.normal(size=(80, 3))
-    y = X @ np.array([1.0, 2.0, -1.0]) + 0.1 * rng.normal(size=80)
-    rows = [(f"s{i}", float(y[i]), *map(float, X[i])) for i in range(80)]
-    df = spark.createDataFrame(rows, "id string, label double, a double, b double, c double")
-    bag = md.Bagging(lambda i: md.elastic_net(0.0, 0.0, 1.0), 3, 0.6, 0.67, seed=9).fit(df, ["a", "b", "c"])
-    got = {r["id"]: r["prediction"] for r in bag.predict(df).collect()}
-    members = []
-    for m in bag.members:
-        p = {r["id"]: r["prediction"] for r in m.predict(df).collect()}
-        members.append(p)
-    for k, v in got.items():
-        assert v == pytest.approx(sum(p[k] for p in members) / len(members))
-
-
 def _nonlinear_rows(spark, n=400, seed=11):
     # made-up data with a smooth non-linear signal
     rng = np.random.default_rng(seed)
@@ -107,11 +93,8 @@ def _nonlinear_rows(spark, n=400, seed=11):
     return spark.createDataFrame(rows, "id string, label double, x0 double, x1 double").repartition(4), y
 
 
-@pytest.mark.parametrize("make", [
-    lambda: md.KernelRegressor(C=100.0, epsilon=0.01, n_features=100, steps=200, lr=0.05),
-    lambda: md.MLPRegressor(layers=(16, 16), epochs=300, lr=0.01),
-])
-def test_data_parallel_models_learn_a_nonlinear_signal(spark, make):
+@pytest.mark.parametrize("make", [lambda: KernelRegressor(C=100.0, epsilon=0.01), lambda: md.MLPRegressor(layers=(16, 16), epochs=300, lr=0.01)])
+def test_models_learn_a_nonlinear_signal(spark, make):
     df, y = _nonlinear_rows(spark)
     train, hold = md.split_by_id(df, 0.75, seed=1)
     model = make().fit(train, ["x0", "x1"])
@@ -173,8 +156,8 @@ def test_stored_features_reload_row_for_row(spark, small):
     assert computed.select("n_columns").distinct().count() == 1
 
 
-@pytest.mark.parametrize("make", [lambda: md.KernelRegressor(n_features=20, steps=30), lambda: md.MLPRegressor(layers=(8,), epochs=30)])
-def test_training_does_not_depend_on_partitions(spark, monkeypatch, make):
+def test_training_does_not_depend_on_partitions(spark, monkeypatch):
+    make = lambda: md.MLPRegressor(layers=(8,), epochs=30)
     df, _ = _nonlinear_rows(spark)
     one = make().fit(df, ["x0", "x1"]).predict(df).select("id", "prediction").toPandas().set_index("id")
     monkeypatch.setattr(md, "ROWS_PER_PARTITION", 50)
@@ -213,7 +196,57 @@ def test_evaluation_judges_the_model_that_is_trained():
     assert len(list(itertools.product(*modeling.GRID.values()))) == 135
 
 
-def test_bags_drawn_with_replacement(spark):
-    df = spark.range(20000).select(F.col("id").cast("string").alias("id"))
-    drawn = md.Bagging(None, replacement=True).sample(df, 0, 0.8).groupBy("id").count().toPandas()["count"]
-    assert drawn.sum() == pytest.approx(16000, rel=0.03) and (drawn > 1).sum() == pytest.approx(20000 * 0.1912, rel=0.05)
+def _kernel_problem(df):
+    rows = df.toPandas()
+    X, y = rows[["x0", "x1"]].to_numpy(), rows["label"].to_numpy()
+    X = (X - X.mean(0)) / X.std(0)
+    return np.exp(-((X[:, None] - X) ** 2).sum(2) / 2), y
+
+
+def test_kernel_regression_reaches_the_minimum(spark):
+    """Against small steps down the dual problem, one pair of multipliers at a time."""
+    df, _ = _nonlinear_rows(spark, n=60)
+    C, epsilon = 10.0, 0.05
+    K, y = _kernel_problem(df)
+    a = np.zeros(len(y))  # multipliers in [-C, C] that sum to 0
+    for _ in range(300):
+        for i in range(len(y)):
+            slope = K @ a - y
+            up = np.where(a < C, slope + epsilon * np.where(a >= 0, 1, -1), np.inf)
+            down = np.where(a > -C, slope + epsilon * np.where(a > 0, 1, -1), -np.inf)
+            i, j = up.argmin(), down.argmax()
+            step = min((down[j] - up[i]) / (K[i, i] + K[j, j] - 2 * K[i, j] + 1e-12), C - a[i], C + a[j])
+            # a multiplier stops at zero, where the slope changes
+            step = min([step] + [abs(v) for v, falls in ((a[i], a[i] < 0), (a[j], a[j] > 0)) if falls])
+            if step <= 1e-12:
+                break
+            a[i], a[j] = a[i] + step, a[j] - step
+    dual = y @ a - epsilon * np.abs(a).sum() - a @ K @ a / 2
+    model = KernelRegressor(C, epsilon, tolerance=1e-6, steps=500).fit(df, ["x0", "x1"])
+    assert dual * 0.999 <= model.objectives[0] <= dual * 1.01
+
+
+@pytest.mark.parametrize("make", [lambda: KernelRegressor(50.0, 0.01, n_bags=3, rows=150, steps=15), lambda: BaggedElasticNet(0.1, 0.5, 3, 150)])
+def test_bags_do_not_depend_on_partitions(spark, monkeypatch, make):
+    df, _ = _nonlinear_rows(spark)
+    one = {r.id: r.prediction for r in make().fit(df.coalesce(1), ["x0", "x1"]).predict(df).collect()}
+    monkeypatch.setattr(bagged, "BLOCK_ROWS", 100)
+    for r in make().fit(df.repartition(7), ["x0", "x1"]).predict(df).collect():
+        assert r.prediction == pytest.approx(one[r.id], abs=1e-4)
+
+
+def test_bagged_elastic_net_reaches_the_minimum(spark):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(60, 3)) * [1.0, 4.0, 0.5] + [0.0, 2.0, -1.0]
+    y = 1.5 + X @ np.array([0.8, -0.3, 0.05]) + rng.normal(scale=0.4, size=60)
+    df = spark.createDataFrame([(f"s{i}", float(y[i]), *map(float, X[i])) for i in range(60)], "id string, label double, x0 double, x1 double, x2 double")
+    found = BaggedElasticNet(0.1, 0.5).fit(df, ["x0", "x1", "x2"]).coefficients[0]
+    best = _enet_objective(X, y, *_coordinate_descent(X, y, 0.1, 0.5), 0.1, 0.5)
+    assert _enet_objective(X, y, found[-1], found[:-1], 0.1, 0.5) <= best * (1 + 1e-9)
+
+
+def test_models_are_compared_on_the_same_sessions(spark, small):
+    out = modeling.compare_models(spark, small, k=2, n_bags=3, boosters=2, rounds=5).toPandas().set_index("model")
+    assert sorted(out.index) == ["boosting", "elastic", "forest", "kernel", "vote"] and sorted(out["rank"]) == [1, 2, 3, 4, 5]
+    assert out["n_sessions"].nunique() == 1
+    assert out["mean_rmse"]["vote"] <= out["mean_rmse"][["kernel", "forest", "elastic"]].mean() + 1e-9

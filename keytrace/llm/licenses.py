@@ -13,14 +13,16 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from importlib import resources
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrace.llm.bpe import small_batches
-from keytrace.llm.shared import join_groups, settle
+from keytrace.llm.shared import join_groups, read_table, settle
+from keytrace.llm.url_rules import url_host_and_path
 
 GPL_HEADER = "GNU General Public License as published by the Free Software Foundation, either version {} of the License, or at your option any later version"
 # Short notices and titles. The texts of Creative Commons are told apart by their titles.
@@ -61,6 +63,12 @@ def terms(text: str) -> list[str]:
     return TERM.findall(text.lower())
 
 
+@lru_cache(maxsize=None)
+def damped(n: int) -> float:
+    """A term's number as it counts: every further one adds less, or common words would decide."""
+    return 1 + math.log(n) if n else 0.0
+
+
 class Templates:
     """Licence texts and notices as weighted vectors; a term that none has weighs as much as a term of a single file."""
 
@@ -70,37 +78,41 @@ class Templates:
         self.texts = []
         for name, text in texts:
             words = terms(text)
-            own = frozenset(words)
-            total = sum(self.weight[w] for w in sorted(own))
+            own = Counter(words)
+            # a term's value is its damped count times its weight's root, so this is its part of the squared length
+            part = {w: damped(n) ** 2 * self.weight[w] for w, n in own.items()}
+            total = sum(part[w] for w in sorted(own))
             needed = 1 - 1e-9 if len(own) <= SHORT else similarity
             # without any of these, the other terms weigh too little for a similar passage
             telling, rest = set(), total
-            for word in sorted(own, key=lambda w: (-self.weight[w], w)):
+            for word in sorted(own, key=lambda w: (-part[w], w)):
                 if rest < needed**2 * total:
                     break
                 telling.add(word)
-                rest -= self.weight[word]
-            self.texts.append((name, own, frozenset(telling), len(words), total, needed))
+                rest -= part[word]
+            self.texts.append((name, own, part, frozenset(telling), len(words), total, needed))
 
-    def closest_passage(self, words: list[str], own: frozenset[str], length: int, total: float) -> tuple[float, float]:
-        """The highest cosine of any ``length`` neighbouring words with a text, and the weight of what they share."""
+    def closest_passage(self, words: list[str], own: Counter[str], length: int, total: float) -> tuple[float, float]:
+        """The highest cosine of any ``length`` neighbouring words with a text, and the weight of the terms they share."""
         count: Counter[str] = Counter()
-        all_, shared, best = 0.0, 0.0, (0.0, 0.0)
+        all_, shared, common, best = 0.0, 0.0, 0.0, (0.0, 0.0)
         for i, word in enumerate(words):
+            weight = self.weight.get(word, self.rarest)
+            few, more = damped(count[word]), damped(count[word] + 1)
+            all_ += weight * (more**2 - few**2)
+            shared += weight * damped(own[word]) * (more - few)
+            common += weight * (word in own and not count[word])
             count[word] += 1
-            if count[word] == 1:
-                weight = self.weight.get(word, self.rarest)
-                all_ += weight
-                shared += weight * (word in own)
             if i >= length:
                 gone = words[i - length]
+                weight = self.weight.get(gone, self.rarest)
                 count[gone] -= 1
-                if not count[gone]:
-                    weight = self.weight.get(gone, self.rarest)
-                    all_ -= weight
-                    shared -= weight * (gone in own)
-            if shared * shared > best[0] ** 2 * all_ * total:
-                best = (shared / math.sqrt(all_ * total), shared)
+                few, more = damped(count[gone]), damped(count[gone] + 1)
+                all_ -= weight * (more**2 - few**2)
+                shared -= weight * damped(own[gone]) * (more - few)
+                common -= weight * (gone in own and not count[gone])
+            if shared > 0 and shared * shared > best[0] ** 2 * all_ * total:
+                best = (shared / math.sqrt(all_ * total), common)
         return best
 
     def best(self, text: str) -> tuple[str | None, float | None]:
@@ -108,12 +120,12 @@ class Templates:
         words = terms(text)
         distinct = frozenset(words)
         found: tuple[float, float, str | None] = (0.0, 0.0, None)
-        for name, own, telling, length, total, needed in self.texts:
-            if telling.isdisjoint(distinct) or sum(self.weight[w] for w in own & distinct) < needed**2 * total:
+        for name, own, part, telling, length, total, needed in self.texts:
+            if telling.isdisjoint(distinct) or sum(part[w] for w in part.keys() & distinct) < needed**2 * total:
                 continue
-            score, shared = self.closest_passage(words, own, length, total)
+            score, common = self.closest_passage(words, own, length, total)
             if score >= needed:
-                found = max(found, (round(shared, 6), min(round(score, 9), 1.0), name), key=lambda x: x[:2])
+                found = max(found, (round(common, 6), min(round(score, 9), 1.0), name), key=lambda x: x[:2])
         return (found[2], found[1]) if found[2] else (None, None)
 
 
@@ -180,3 +192,18 @@ def scan_licences(files: DataFrame, keep: tuple[str, ...] = (), similarity: floa
         F.coalesce("score", "given.score").alias("score"),
         F.when(has_own, F.col("path")).otherwise(F.col("given.licensed_by")).alias("licensed_by"),
     )
+
+
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>"
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """One row for each document (doc_id) and each page (page_id, path, licensed_by).
+
+    Documents have no paths, so each has only its own notice. Pages lie at the host and path of
+    their url and also take the licence of a licence page in a directory above them.
+    """
+    documents = find_notices(read_table(spark, base, "documents"), ("doc_id",))
+    host, path = url_host_and_path(F.col("url"))
+    pages = read_table(spark, base, "pages").select("page_id", F.when(host != "", F.concat(host, path)).alias("path"), F.regexp_replace("html", MARKUP, " ").alias("text"))
+    return documents.unionByName(scan_licences(pages, ("page_id",)), allowMissingColumns=True)

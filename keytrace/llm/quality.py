@@ -27,22 +27,32 @@ MARKS = [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]
 
 
 def text_features(text: bytes) -> list[float]:
-    """Shares of character classes and repeats over the whole text, read piece by piece."""
-    counts, words, distinct, repeats, lines, distinct_lines, letters = np.zeros(256, np.int64), 0, 0, 0, 0, 0, 0
-    for at in range(0, max(len(text), 1), CHUNK):
-        part = text[at : at + CHUNK]
+    """Shares of character classes and repeats over the whole text, read piece by piece.
+
+    The last word and line of a piece are carried over to the next, so the pieces leave no trace.
+    """
+    counts, words, letters, repeats, lines = np.zeros(256, np.int64), 0, 0, 0, 0
+    distinct, distinct_lines = set(), set()
+    word, line, before = b"", b"", None
+    for at in range(0, len(text), CHUNK):
+        part, last = text[at : at + CHUNK], at + CHUNK >= len(text)
         counts += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
-        found = part.split()
+        found = (word + part).split()
+        word = b"" if last or part[-1:].isspace() else found.pop()
         words += len(found)
-        distinct += len(set(found))
+        distinct.update(found)
         letters += sum(map(len, found))
-        repeats += sum(map(bytes.__eq__, found, found[1:]))
-        split = [x for x in part.split(b"\n") if x]
+        if found:
+            repeats += sum(map(bytes.__eq__, found, found[1:])) + (before == found[0])
+            before = found[-1]
+        split = (line + part).split(b"\n")
+        line = b"" if last else split.pop()
+        split = [x for x in split if x]
         lines += len(split)
-        distinct_lines += len(set(split))
+        distinct_lines.update(split)
     n, w = max(len(text), 1), max(words, 1)
     upper, lower, digits = counts[65:91].sum(), counts[97:123].sum(), counts[48:58].sum()
-    shares = [upper / n, lower / n, digits / n, counts[128:].sum() / n, counts[10] / n, counts[:32].sum() / n, repeats / w, 1 - distinct / w, 1 - distinct_lines / max(lines, 1)]
+    shares = [upper / n, lower / n, digits / n, counts[128:].sum() / n, counts[10] / n, counts[:32].sum() / n, repeats / w, 1 - len(distinct) / w, 1 - len(distinct_lines) / max(lines, 1)]
     return [*np.sqrt([*shares, *(counts[MARKS] / n)]).tolist(), np.log1p(len(text)), np.log1p(words), letters / w / 10, float(not words)]
 
 
@@ -125,9 +135,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 def score_quality(docs: DataFrame, scorer: Scorer | None, text: str = "text", keep: tuple[str, ...] = ("doc_id",), threshold: float = THRESHOLD) -> DataFrame:
     """The columns in ``keep`` plus score (0 to 1, higher: better) and predicted (1 from ``threshold`` on).
 
-    Null and empty texts are scored like other short ones. Without a scorer every score is 1,
+    These two take the place of kept columns of the same name. Null and empty texts are scored
+    like other short ones, repeated rows alike, and an empty table gives an empty one. Without a scorer every score is 1,
     so that nothing is rejected for want of labels.
     """
+    keep = tuple(c for c in keep if c not in ("score", "predicted"))
     scored = featurise(docs, text, keep, scorer) if scorer else docs.select(*keep, F.lit(1.0).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

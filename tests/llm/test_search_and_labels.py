@@ -1,6 +1,8 @@
 """Search and URL rules against brute force, classifiers by held-out accuracy, licences by example."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,3 +121,41 @@ def test_excerpts_do_not_depend_on_how_the_rows_are_dealt_out(spark):
     for label in "ab":
         of_label = sorted({t for t, own in rows[:200] if own == label}, key=lambda t: (order[t], t))
         assert [r["text"] for r in few if r["label"] == label] == of_label[:9]
+
+
+def test_closest_passage_weighs_terms_by_their_number():
+    rng = random.Random(4)
+    template = "a b b c d d d e"
+    templates = licenses.Templates([("x", template)], 50, {"a": 40, "b": 10, "d": 3})
+    vector = lambda words: {w: (1 + math.log(n)) * math.sqrt(templates.weight.get(w, templates.rarest)) for w, n in Counter(words).items()}
+    cosine = lambda u, v: sum(x * v.get(w, 0) for w, x in u.items()) / math.sqrt(sum(x * x for x in u.values()) * sum(x * x for x in v.values()))
+    _, own, _, _, length, total, _ = templates.texts[0]
+    for _ in range(50):
+        words = rng.choices("abbcdddexyz", k=40)
+        windows = [words[max(0, i - length + 1) : i + 1] for i in range(len(words))]
+        want = max(cosine(vector(w), vector(template.split())) for w in windows)
+        assert abs(templates.closest_passage(words, own, length, total)[0] - want) < 1e-9
+
+
+def test_only_pages_inherit(spark, tmp_path):
+    # texts and urls are made up for the test
+    docs = [(1, "Released under the MIT License.", "web"), (2, "no notice here", "web"), (3, None, None)]
+    pages = [(1, "http://a.org/license.html", "<p>Licensed under <b>CC BY 4.0</b></p>"), (2, "https://A.org/x/y/z?q", "<p>text</p>"), (3, "http://b.org/x", "<p>text</p>"), (4, None, None)]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = licenses.document_licences(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.license for r in rows if r.doc_id} == {1: "MIT", 2: None, 3: None}
+    licence = ("CC-BY-4.0", "a.org/license.html")
+    assert {r.page_id: (r.license, r.licensed_by) for r in rows if r.page_id} == {1: licence, 2: licence, 3: (None, None), 4: (None, None)}
+
+
+def test_features_of_long_texts(monkeypatch):
+    """However a text is cut for reading, its features are those of the whole."""
+    rng = random.Random(6)
+    texts = ["", " ", "one", "a a\n\na a\n", "x" * 50] + ["".join(rng.choices("ab \n\tC1.é", k=200)) for _ in range(20)]
+    whole = [quality.text_features(t.encode()) for t in texts]
+    for size in (1, 3, 64):
+        monkeypatch.setattr(quality, "CHUNK", size)
+        assert [quality.text_features(t.encode()) for t in texts] == whole
+    words, lines = texts[9].encode().split(), [x for x in texts[9].encode().split(b"\n") if x]
+    assert whole[9][7] == pytest.approx(math.sqrt(1 - len(set(words)) / len(words))) and whole[9][8] == pytest.approx(math.sqrt(1 - len(set(lines)) / len(lines)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytrace.llm import dedup_exact, dedup_simhash, dedup_substrings, packing, quality
 from keytrace.llm.shared import held_out, read_table, shared_folder, tokenizer_file
@@ -17,28 +18,40 @@ from keytrace.llm.shared import held_out, read_table, shared_folder, tokenizer_f
 SEQUENCE_TOKENS = 2048
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """doc_id, text and a struct of all columns, so that none can clash with an operator's results."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the ids in ``dropped``; once these are counted, Spark knows if they are few enough to send out."""
+    dropped = dropped.select("doc_id").persist()
+    dropped.count()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     scorer = quality.train(docs.where(~held_out("doc_id")), read_table(spark, base, "labels"))
-    return quality.score_quality(docs, scorer, keep=tuple(docs.columns)).where("predicted = 1").select(*docs.columns)
+    return quality.score_quality(_wrapped(docs), scorer, keep=("document",)).where("predicted = 1").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return dedup_exact.exact_groups(docs, keep=tuple(c for c in docs.columns if c != "doc_id")).where("kept").select(*docs.columns)
+    return _without(docs, dedup_exact.exact_groups(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    dropped = dedup_simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, dedup_simhash.near_duplicates(docs).where("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the passages that occur more than once; those with nothing left go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    left = dedup_substrings.remove_repeats(docs, keep=others).where("n_removed = 0 OR n_removed < n_bytes")
-    return left.withColumnRenamed("kept_text", "text").select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    left = dedup_substrings.remove_repeats(rows, keep=("others",)).where("n_removed = 0 OR n_removed < n_bytes")
+    return left.select(*[F.col("doc_id") if c == "doc_id" else F.col("kept_text").alias("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

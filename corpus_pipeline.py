@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrace.llm import dedup_exact, dedup_simhash, dedup_substrings, packing, quality
-from keytrace.llm.shared import held_out, read_table, shared_folder, tokenizer_file
+from keytrace.llm.shared import held_out, read_table, settle, shared_folder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
+# Ids of dropped documents that every task may get, some tens of MB.
+SENT_IDS = 1_000_000
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; once these are counted, Spark knows if they are few enough to send out."""
-    dropped = dropped.select("doc_id").persist()
-    dropped.count()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the ids in ``dropped``, which are sent out if they are few enough and else joined by key."""
+    dropped = settle(dropped.select("doc_id"))
+    few = dropped.count() <= SENT_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -186,11 +186,13 @@ def independent_columns(xtx: np.ndarray) -> list[int]:
     return used
 
 
-def ols_fit(df: DataFrame, features: list[str], label: str = "score") -> dict:
+def ols_fit(df: DataFrame, features: list[str], label: str = "score", reduce: bool = True) -> dict:
     """OLS with intercept: coefficients, standard errors, t, p and fit statistics.
 
     A feature that is constant or a combination of those before it has no coefficient of its
-    own: its entries are None, and the others are fitted without it.
+    own: its entries are None, and the others are fitted without it. With ``reduce`` the errors and
+    statistics are those of that smaller fit. Otherwise no term has an error, as the full fit has
+    none, and the statistics count all features.
     """
     n, xtx, xty, yy, sy = normal_equations(df, features, label)
     p = len(features)
@@ -199,7 +201,13 @@ def ols_fit(df: DataFrame, features: list[str], label: str = "score") -> dict:
         fit = ols_fit(df, [features[i - 1] for i in used[1:]], label)
         for part in ("coef", "std_err", "t", "p_value"):
             values = dict(zip(used, fit[part]))
-            fit[part] = [values.get(i) for i in range(p + 1)]
+            fit[part] = [values.get(i) if reduce or part == "coef" else None for i in range(p + 1)]
+        if not reduce:
+            more, dof, r2 = p + 1 - len(used), n - p - 1, fit["r2"]
+            fit["adj_r2"] = 1 - (1 - r2) * (n - 1) / dof if r2 is not None and dof > 0 else None
+            fit["f_stat"] = None
+            if fit["aic"] is not None:
+                fit["aic"], fit["bic"] = fit["aic"] + 2 * more, fit["bic"] + more * math.log(n)
         return fit | {"terms": ["const"] + list(features)}
     out = {"n": n, "terms": ["const"] + list(features)}
     if n == 0:

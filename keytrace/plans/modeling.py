@@ -141,7 +141,9 @@ def bag_member_errors(spark: SparkSession, base: str, n_bags: int = 50, rounds:
 
 def elastic_net(spark: SparkSession, base: str, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
     """L1 + L2 penalised regression of score on cursor, word-count and activity-time features."""
-    logs, lab = _labelled_logs(spark, base)
+    lab = labels(spark, base)
+    # the features of the three feature queries, which use all rows of the log
+    logs = train_logs(spark, base).join(lab.select("id"), "id", "left_semi")
     blocks = [fb.cursor_block(), fb.word_count_block(), fb.activity_time_block()]
     t = fb.session_features(logs, blocks).join(lab.withColumnRenamed("score", "label"), "id")
     cols = [c for c in t.columns if c not in ("id", "label")]

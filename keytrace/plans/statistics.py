@@ -86,11 +86,11 @@ def pearson_test(spark: SparkSession, base: str) -> DataFrame:
 def ols_summary(spark: SparkSession, base: str, features: tuple[str, ...] = ("cp_sum_backstep", "wc_max")) -> DataFrame:
     """OLS of score on session features, with coefficient inference and fit statistics."""
     t = _feature_table(spark, base, [fb.cursor_block(), fb.word_count_block()]).join(labels(spark, base), "id")
-    return ols_table(spark, t, list(features))
+    return ols_table(spark, t, list(features), reduce=False)
 
 
-def ols_table(spark: SparkSession, table: DataFrame, features: list[str], label: str = "score") -> DataFrame:
-    fit = st.ols_fit(table, features, label)
+def ols_table(spark: SparkSession, table: DataFrame, features: list[str], label: str = "score", reduce: bool = True) -> DataFrame:
+    fit = st.ols_fit(table, features, label, reduce)
     rows = [
         (term, fit["coef"][i], fit["std_err"][i], fit["t"][i], fit["p_value"][i], fit["n"], fit["r2"],
          fit["adj_r2"], fit["f_stat"], fit["aic"], fit["bic"])

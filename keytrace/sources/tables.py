@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keytrace.sources.delimited import read_delimited
+
 # The eleven columns of a keystroke log, in table order, with their types.
 LOG_COLUMNS: list[tuple[str, T.DataType]] = [
     ("id", T.StringType()),
@@ -62,13 +64,7 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """Read a Parquet or CSV table; CSV keeps quoted newlines and doubled quotes."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .csv(path)
-        )
+        return read_delimited(spark, path)
     return spark.read.parquet(path)
 
 

@@ -31,7 +31,7 @@ from keytrace.llm.shared import join_groups, read_table, settle
 
 GRAM = 32
 CHUNK = 1 << 20
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 8192
 U = np.uint64
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytrace.operators.compare import differing_rows
 from keytrace.sources import sinks
 from keytrace.sources.cleaning import check_logs, label_status, split_checked
 from keytrace.sources.tables import LOG_NAMES, read_logs, score_grid, table_path, train_scores
@@ -43,6 +44,11 @@ def ingest_train_logs(spark: SparkSession, base: str) -> DataFrame:
     return ingest_logs(spark, table_path(base, "train_logs"), f"{sinks.output_root(spark)}/train_logs")
 
 
+def delivered_against_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Every row that the delivered training log and its clean table don't hold equally often."""
+    return differing_rows(read_logs(spark, table_path(base, "train_logs")), ingest_train_logs(spark, base).select(LOG_NAMES))
+
+
 def ingest_test_logs(spark: SparkSession, base: str) -> DataFrame:
     """Clean test log for prediction jobs, published as Parquet."""
     return ingest_logs(spark, table_path(base, "test_logs"), f"{sinks.output_root(spark)}/test_logs")

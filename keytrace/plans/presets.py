@@ -22,10 +22,11 @@ from keytrace.operators import encoders as enc
 from keytrace.operators import features as fb
 from keytrace.operators import transforms as tr
 from keytrace.operators import vectorize as vz
+from keytrace.operators.drift import drift_report
 from keytrace.plans.encodings import ACTIVITY_COUNT_COLUMNS, BAND_NAMES
 from keytrace.plans.profiles import labels
 from keytrace.sources import sinks
-from keytrace.sources.cleaning import distinct_events
+from keytrace.sources.cleaning import distinct_events, validate_logs
 from keytrace.sources.tables import test_logs, train_logs
 
 WORD_LENGTHS = 15
@@ -353,6 +354,12 @@ def _smooth_per_class(profile: enc.ClassProfile) -> enc.ClassProfile:
     return enc.ClassProfile(profile.columns, props, profile.totals, profile.sizes)
 
 
-def test_session_features(spark: SparkSession, base: str, fitted: FittedFeaturizer) -> DataFrame:
-    """The fitted full preset applied to the unlabelled test logs."""
-    return fitted.transform(test_logs(spark, base))
+def feature_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which unscaled columns of the full preset are distributed differently in the test log than in training."""
+    lab = labels(spark, base)
+    clean, unlabelled = (validate_logs(read(spark, base))[0].drop("activity_group") for read in (train_logs, test_logs))
+    blocks = block_features(clean.join(lab.select("id"), "id", "left_semi")).cache()
+    fitted, raw = SessionFeaturizer().fit_raw(lab, blocks)
+    tokens = [f"up_{t}" for t in fitted.vocab_up] + [f"down_{t}" for t in fitted.vocab_down]
+    names = fitted.columns[: len(fitted.columns) - len(tokens)] + tokens
+    return drift_report(raw.toDF("id", *names), fitted.raw(unlabelled).toDF("id", *names), names)

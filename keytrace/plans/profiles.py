@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keytrace.operators import features as fb
 from keytrace.operators import profile as pr
 from keytrace.operators.scan import CarrySpec, carry_before
+from keytrace.operators.sessions import largest_loss, longest_run, session_aggregate
 from keytrace.sources.cleaning import BLOCK, BLOCK_WIDTH, clean_labels, distinct_events
 from keytrace.sources.tables import LOG_NAMES, score_grid, train_logs, train_scores
 
@@ -275,6 +276,12 @@ def longest_sessions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     )
 
 
+def writing_runs(spark: SparkSession, base: str, pause: int = 2000) -> DataFrame:
+    """Per session, the longest run of events without a pause and the largest loss of words."""
+    events = distinct_events(train_logs(spark, base))
+    return session_aggregate(events, [longest_run(pause), largest_loss()])
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 _LABELS = """lab AS (SELECT id, max(score) AS score FROM train_scores

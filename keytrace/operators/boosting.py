@@ -208,7 +208,7 @@ def grow_alone(member: Member, keys: np.ndarray, labels: np.ndarray, bins: np.nd
 BLOCK = "keys binary, labels binary, bins binary, scores binary"
 
 
-def _read_block(row: dict, members: list[Member], start: float) -> tuple[list[Bag], tuple[np.ndarray, ...]]:
+def _read_block(row: dict) -> tuple[np.ndarray, ...]:
     keys, labels = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["labels"], np.float64)
     bins = np.frombuffer(row["bins"], np.uint8).reshape(len(keys), -1)
     return keys, labels, bins, np.frombuffer(row["scores"], np.float64)
@@ -216,7 +216,7 @@ def _read_block(row: dict, members: list[Member], start: float) -> tuple[list[Ba
 
 def _bags(row: dict, members: list[Member], start: float) -> Iterator[Bag]:
     """The bag of every member in a block; stored scores lie end to end."""
-    keys, labels, bins, scores = _read_block(row, members, start)
+    keys, labels, bins, scores = _read_block(row)
     at = 0
     for member in members:
         bag = Bag(member, keys, labels, bins, start)
@@ -375,7 +375,7 @@ class BoostedTrees:
 
     def _fit_alone(self, spark: SparkSession, blocks: DataFrame) -> list[Trees]:
         """Members spread over tasks that each get all sessions, at most one block of them."""
-        parts = [_read_block(r.asDict(), self.members, self.start)[:3] for r in blocks.collect()]
+        parts = [_read_block(r.asDict())[:3] for r in blocks.collect()]
         if not parts:
             return [Trees.empty(m.rounds, m.depth) for m in self.members]
         block = spark.sparkContext.broadcast(tuple(np.concatenate(p) for p in zip(*parts)))

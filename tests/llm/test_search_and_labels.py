@@ -33,6 +33,22 @@ def test_top_products(spark, monkeypatch):
     assert top_k.top_products(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_queries_skip_far_cells(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 50)
+    searched = []
+    searches = top_k._searches
+    monkeypatch.setattr(top_k, "_searches", lambda *a: searched.append((searches(*a), a[2])) or searched[-1][0])
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(20, 16))
+    middles *= 1000 / np.sqrt((middles**2).sum(1))[:, None]
+    vectors = {i: (middles[i % 20] + rng.normal(size=16) * 10).astype(int).tolist() for i in range(2000)}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, vector array<long>")
+    got = sorted(tuple(r) for r in top_k.top_products(table, table.where("vec_id % 10 = 0"), 3).collect())
+    assert got == sorted(x for q in range(0, 2000, 10) for x in best(vectors, q, 3))
+    pairs, shards = searched[0]
+    assert pairs.count() < 0.3 * 200 * shards.groupBy().sum("shards").first()[0]
+
+
 def test_nearest_embeddings(spark, data):
     rows = read_table(spark, f"{data}/odd", "embeddings").collect()
     usable = {r.vec_id: np.floor(np.array(r.embedding, float) * 256).astype(int) for r in rows if r.embedding and None not in r.embedding and np.isfinite(r.embedding).all()}

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
+import random
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -22,11 +24,12 @@ from keytrace.operators import models as md
 from keytrace.operators import transforms as tr
 from keytrace.operators.bagged import BaggedElasticNet, KernelRegressor
 from keytrace.operators.boosting import BoostedTrees, Member
-from keytrace.plans.presets import FittedFeaturizer, SessionFeaturizer, block_features
+from keytrace.plans.presets import FittedFeaturizer, SessionFeaturizer, block_features, preset_blocks
 from keytrace.plans.profiles import labels
 from keytrace.sources import sinks
 from keytrace.sources.cleaning import validate_logs
 from keytrace.sources.tables import test_logs, train_logs
+from keytrace.sources.trials import TrialLedger, fingerprint
 
 # Settings of the scoring model, in training and in its evaluation.
 BAGS, RATE, DEPTH, ROUNDS = 100, 0.01, 3, 300
@@ -61,8 +64,8 @@ def featurize(logs: DataFrame, lab: DataFrame, fit_ids: DataFrame | None = None,
     return table.cache(), fitted.columns, fitted
 
 
-def _each_fold(spark: SparkSession, base: str, fold: Column, k: int, work: Callable, among: Column | None = None) -> list:
-    """The results of ``work(f, training, held_out, columns)`` for each of ``k`` folds, in order.
+def _each_fold(spark: SparkSession, base: str, fold: Column, folds: int | list[int], work: Callable, among: Column | None = None) -> list:
+    """The results of ``work(f, training, held_out, columns)`` for each of the folds, all up to a number or those given.
 
     Features are fitted anew for each fold, on the sessions ``among`` all that lie in the others.
     Block features carry no label, so one pass over the logs serves every fold. The folds run side
@@ -78,8 +81,9 @@ def _each_fold(spark: SparkSession, base: str, fold: Column, k: int, work: Calla
         table, cols, _ = featurize(logs, lab, lab.where(others).select("id"), blocks)
         return work(f, table.where(others), table.where(among & (fold == f)), cols)
 
-    with ThreadPoolExecutor(k) as pool:
-        return list(pool.map(one, range(k)))
+    folds = list(range(folds)) if isinstance(folds, int) else folds
+    with ThreadPoolExecutor(len(folds)) as pool:
+        return list(pool.map(one, folds))
 
 
 def _split_table(spark: SparkSession, base: str, train_fraction: float = 0.8, seed: int = 7):
@@ -139,6 +143,43 @@ def bag_member_errors(spark: SparkSession, base: str, n_bags: int = 50, rounds:
     return errors.withColumn("ensemble_rmse", F.round("ensemble_rmse", 12))
 
 
+def shuffled_errors(model: BoostedTrees, hold: DataFrame, blocks: dict[str, list[str]], repeats: int, seed: int = 7) -> DataFrame:
+    """The model's error on ``hold``, and its mean error with the columns of one block dealt anew among the sessions."""
+    # places 0, 1, ... in a random order, numbered within parts of bounded size
+    h, n = md.hash_fraction("id", seed + 1), hold.count()
+    hold = hold.withColumn("part", F.floor(h * (n // 100_000 + 1)))
+    sizes = {r.part: r["count"] for r in hold.groupBy("part").count().collect()}
+    before = dict(zip(sorted(sizes), itertools.accumulate((sizes[p] for p in sorted(sizes)), initial=0)))
+    offset = F.element_at(F.create_map(*[F.lit(x) for pair in (before or {0: 0}).items() for x in pair]), F.col("part"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(h, "id")) - 1 + offset
+    hold = hold.withColumn("place", place.cast("long")).drop("part")
+
+    # the session at place p gets the values of that at p * step + shift, a different one for each place
+    rng = random.Random(seed)
+    steps = [i for i in (rng.randrange(1, max(n, 2)) for _ in range(1000)) if math.gcd(i, n) == 1] or [1]
+    deals = [("", 0, 1, 0)] + [(b, r, rng.choice(steps), rng.randrange(max(n, 1))) for b in blocks for r in range(repeats)]
+    deal = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(("block", "repeat", "step", "shift"), d)]) for d in deals]))
+    values = [c for columns in blocks.values() for c in columns]
+    own = hold.select("label", "place", F.struct(*values).alias("own"), deal.alias("d")).withColumn("from", (F.col("place") * F.col("d.step") + F.col("d.shift")) % n)
+    pairs = own.join(hold.select(F.col("place").alias("from"), F.struct(*values).alias("other")), "from")
+    dealt = pairs.select("label", "d.block", "d.repeat", *[
+        F.when(F.col("d.block") == b, F.col(f"other.{c}")).otherwise(F.col(f"own.{c}")).alias(c) for b, columns in blocks.items() for c in columns])
+    # the same sessions in another order may differ in the last digit
+    errors = model.predict(dealt).groupBy("block", "repeat").agg(F.round(_rmse(F.col("prediction")), 12).alias("rmse"))
+    found = {r.block: r.rmse for r in errors.groupBy("block").agg(F.round(F.avg("rmse"), 12).alias("rmse")).collect()}
+    rows = [(b, found.get(""), found.get(b)) for b in blocks]
+    ranked = hold.sparkSession.createDataFrame(rows, "block string, rmse double, shuffled_rmse double")
+    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("shuffled_rmse"), "block")).cast("int"))
+
+
+def feature_importance(spark: SparkSession, base: str, n_bags: int = 50, rounds: int = 100, repeats: int = 10) -> DataFrame:
+    """How much the held-out error of ``bagging_ensemble`` grows once a feature block tells nothing, to decide which to keep."""
+    train, hold, cols = _split_table(spark, base)
+    sizes = {side: sum(c.startswith(f"{side}_") for c in cols) for side in ("down", "up")}
+    blocks = preset_blocks([""] * sizes["down"], [""] * sizes["up"])
+    return shuffled_errors(_sampled_boosters(n_bags, rounds).fit(train, cols), hold, blocks, repeats)
+
+
 def elastic_net(spark: SparkSession, base: str, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
     """L1 + L2 penalised regression of score on cursor, word-count and activity-time features."""
     lab = labels(spark, base)
@@ -365,35 +406,51 @@ def error_by_score(spark: SparkSession, base: str, k: int = 5, n_bags: int = BAG
 GRID = dict(depth=[3, 5, 7], rate=[0.1, 0.01, 0.001], subsample=[0.5, 0.7, 1.0], min_gain=[0.0, 0.001, 0.01, 0.1, 1.0])
 
 
-def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 100, k: int = 5) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 100, k: int = 5, ledger: TrialLedger | None = None) -> DataFrame:
     """Every combination of boosted-tree settings, ranked by its mean squared error over ``k`` folds.
 
-    The features are fitted anew for each fold, without its sessions.
+    The features are fitted anew for each fold, without its sessions. Trials that are in the
+    ``ledger`` aren't run again.
     """
     grid = grid or GRID
+    ledger = ledger or TrialLedger(spark)
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    members = [Member(rounds=rounds, **s) for s in settings]
 
-    def errors_of(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> list:
+    def run_missing(f: int, others: DataFrame, fold: DataFrame, cols: list[str]) -> None:
         # every setting is a member of one model, so all are fitted and judged together
-        pred = BoostedTrees([Member(rounds=rounds, **s) for s in settings]).fit(others, cols).member_predictions(fold)
+        missing = ledger.missing(f, members)
+        pred = BoostedTrees(missing).fit(others, cols).member_predictions(fold)
         each = pred.select("label", F.posexplode("predictions").alias("setting", "own"))
-        return each.groupBy("setting").agg(F.avg((F.col("label") - F.col("own")) ** 2).alias("mse")).collect()
+        errors = each.groupBy("setting").agg(F.avg((F.col("label") - F.col("own")) ** 2).alias("mse")).collect()
+        ledger.add(f, {missing[e.setting]: e.mse for e in errors})
 
-    errors = [e for part in _each_fold(spark, base, md.fold_column(k, 71), k, errors_of) for e in part]
-    found = [[e.mse for e in errors if e.setting == i] for i in range(len(settings))]
+    open_folds = [f for f in range(k) if ledger.missing(f, members)]
+    if open_folds:
+        _each_fold(spark, base, md.fold_column(k, 71), open_folds, run_missing)
+    found = [ledger.of(m, k) for m in members]
     rows = [(s["depth"], s["rate"], s["subsample"], s["min_gain"], rounds, sum(e) / len(e) if e else None) for s, e in zip(settings, found)]
     res = spark.createDataFrame(rows, "max_depth int, learning_rate double, subsample double, min_gain double, rounds int, mean_mse double")
     return res.withColumn("rank", F.rank().over(Window.orderBy(F.asc_nulls_last("mean_mse"))).cast("int")).orderBy("rank")
 
 
+def _training_data(spark: SparkSession, base: str) -> str:
+    """What a saved model or search was made from: it serves only the same rows."""
+    return fingerprint(train_logs(spark, base), labels(spark, base))
+
+
 def _search_dir(spark: SparkSession) -> str:
     return f"{sinks.output_root(spark)}/tuning"
 
 
 def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = None, rounds: int = 100, k: int = 5) -> DataFrame:
-    """Run the search, publish the ranked results (Parquet and CSV), and save the best model with its feature stages."""
-    root = _search_dir(spark)
-    results = sinks.publish_parquet(tune_boosted_trees(spark, base, grid, rounds, k), f"{root}/results")
+    """Run the search, publish the ranked results (Parquet and CSV), and save the best model with its feature stages.
+
+    Each fold's trials are stored once they are done, so a search that was stopped only runs what is missing.
+    """
+    root, data = _search_dir(spark), _training_data(spark, base)
+    ledger = TrialLedger(spark, f"{root}/trials", f"{data} in {k} folds")
+    results = sinks.publish_parquet(tune_boosted_trees(spark, base, grid, rounds, k, ledger), f"{root}/results")
     name = results.rsplit("/", 1)[1]
     ranked = spark.read.parquet(results).orderBy("rank", "max_depth", "learning_rate", "subsample", "min_gain")
     ranked.coalesce(1).write.option("header", True).csv(f"{root}/results_csv/{name}")
@@ -401,18 +458,18 @@ def write_tuning_results(spark: SparkSession, base: str, grid: dict | None = Non
     table, cols, fitted = featurize(*_labelled_logs(spark, base))
     chosen = Member(rate=best["learning_rate"], depth=best["max_depth"], rounds=best["rounds"], subsample=best["subsample"], min_gain=best["min_gain"])
     model = sinks.publish_parquet(BoostedTrees([chosen]).fit(table, cols).to_table(spark), f"{root}/model")
-    saved = {"source": base, "model": model, "features": fitted.to_json(), "settings": best}
+    saved = {"data": data, "model": model, "features": fitted.to_json(), "settings": best}
     # written last: a partly saved search is never loaded
     sinks.publish_parquet(spark.createDataFrame([(json.dumps(saved),)], "manifest string"), f"{root}/manifest")
     return ranked
 
 
 def _saved(spark: SparkSession, folder: str, base: str) -> dict | None:
-    """The newest manifest in ``folder`` if its model was trained on the tables in ``base``."""
+    """The newest manifest in ``folder`` if its model was trained on the rows that are in ``base`` now."""
     if sinks.latest_version(spark, folder) is None:
         return None
     manifest = json.loads(sinks.read_published(spark, folder).first()["manifest"])
-    return manifest if manifest["source"] == base else None
+    return manifest if manifest.get("data") == _training_data(spark, base) else None
 
 
 def reuse_tuned_model(spark: SparkSession, base: str) -> DataFrame:
@@ -444,7 +501,7 @@ def save_score_model(spark: SparkSession, base: str, fitted: FittedFeaturizer, p
     root = _model_dir(spark)
     stamp = sinks.publish_parquet(spark.createDataFrame([(fitted.to_json(),)], "state string"), f"{root}/featurizer")
     trees = sinks.publish_parquet(bag.to_table(spark), f"{root}/trees")
-    manifest = json.dumps({"source": base, "featurizer": stamp, "power": pt.to_dict(), "trees": trees})
+    manifest = json.dumps({"data": _training_data(spark, base), "featurizer": stamp, "power": pt.to_dict(), "trees": trees})
     # the manifest is written last: a partly saved model is never loaded
     return sinks.publish_parquet(spark.createDataFrame([(manifest,)], "manifest string"), f"{root}/manifest")
 

@@ -119,18 +119,25 @@ class FittedFeaturizer:
         )
 
 
+def preset_blocks(vocab_down: list[str], vocab_up: list[str]) -> dict[str, list[str]]:
+    """The columns of the full preset by the feature block they come from."""
+    return {
+        "cursor_features": ["cp_sum_backstep", "cp_n_backstep", "cp_sum_forwardstep", "cp_n_forwardstep", "average_cp"],
+        "word_count_features": ["wc_changing_nsteps", "wc_step_count", "wc_max", "wc_change_stat", "interaction"],
+        "text_flags": [f"tc_{i}" for i in range(1, 7)],
+        # the z-score encodings look one length further than the log counts
+        "word_length_histogram": [f"wl_{k}" for k in range(1, WORD_LENGTHS)],
+        "word_length_zscore": [f"tz_{k}" for k in range(1, WORD_LENGTHS + 1)] + ["tc_ave"],
+        "activity_chisq": ["act_chisq"] + ACTIVITY_COUNT_COLUMNS,
+        "activity_time": [f"at_{s}" for _, s in fb.ACTIVITY_CATEGORIES],
+        "event_combo": ["media_key", "all_keys_match"],
+        "up_event_bag": [f"up_{i}" for i in range(len(vocab_up))],
+        "down_event_bag": [f"down_{i}" for i in range(len(vocab_down))],
+    }
+
+
 def preset_columns(vocab_down: list[str], vocab_up: list[str]) -> list[str]:
-    cols = ["cp_sum_backstep", "cp_n_backstep", "cp_sum_forwardstep", "cp_n_forwardstep", "average_cp"]
-    cols += ["wc_changing_nsteps", "wc_step_count", "wc_max", "wc_change_stat", "interaction"]
-    cols += [f"tc_{i}" for i in range(1, 7)]
-    # the z-score encodings look one length further than the log counts
-    cols += [f"wl_{k}" for k in range(1, WORD_LENGTHS)]
-    cols += [f"tz_{k}" for k in range(1, WORD_LENGTHS + 1)] + ["tc_ave"]
-    cols += ["act_chisq"] + ACTIVITY_COUNT_COLUMNS
-    cols += [f"at_{s}" for _, s in fb.ACTIVITY_CATEGORIES]
-    cols += ["media_key", "all_keys_match"]
-    cols += [f"up_{i}" for i in range(len(vocab_up))] + [f"down_{i}" for i in range(len(vocab_down))]
-    return cols
+    return [c for columns in preset_blocks(vocab_down, vocab_up).values() for c in columns]
 
 
 def _sided(side: str, tokens: Column) -> Column:

@@ -37,20 +37,19 @@ def publish_parquet(df: DataFrame, path: str) -> str:
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version folder of a published table, or None."""
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The committed version folders of a published table, newest first."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    versions = sorted(
-        (s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v=")),
-        reverse=True,
-    )
-    for v in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(v + "/_SUCCESS")):
-            return v
-    return None
+        return []
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted((f.toString() for f in folders if fs.exists(done(f, "_SUCCESS"))), reverse=True)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a published table, or None."""
+    return next(iter(committed_versions(spark, path)), None)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

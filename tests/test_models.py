@@ -13,8 +13,10 @@ from keytrace.operators import bagged
 from keytrace.operators import models as md
 from keytrace.operators import transforms as tr
 from keytrace.operators.bagged import BaggedElasticNet, KernelRegressor
+from keytrace.operators.boosting import BoostedTrees
 from keytrace.plans import modeling
 from keytrace.sources import sinks
+from keytrace.sources.trials import TrialLedger, fingerprint
 
 
 def _rmse(a, b):
@@ -176,6 +178,64 @@ def test_saved_search_is_reused(spark, small):
     assert _rmse(pred["score"], pred["prediction"]) < _rmse(pred["score"], np.full(len(pred), pred["score"].mean()))
 
 
+def test_stopped_search_goes_on(spark, small, tmp_path, monkeypatch):
+    grid = dict(depth=[2], rate=[0.1, 0.3], subsample=[1.0], min_gain=[0.0])
+    fitted = []
+
+    class Counted(BoostedTrees):
+        def fit(self, df, columns):
+            fitted.append(len(self.members))
+            if len(fitted) == stop_at:
+                raise RuntimeError("stopped")
+            return super().fit(df, columns)
+
+    monkeypatch.setattr(modeling, "BoostedTrees", Counted)
+    search = lambda data, g=grid: modeling.tune_boosted_trees(spark, small, g, 2, 3, TrialLedger(spark, str(tmp_path / "trials"), data))
+    stop_at = 2
+    with pytest.raises(RuntimeError):
+        search("a")
+    assert fitted == [2, 2, 2]
+    stop_at = 0
+    found = search("a").collect()
+    assert fitted == [2, 2, 2, 2]  # only the stopped fold
+    assert search("a").collect() == found == modeling.tune_boosted_trees(spark, small, grid, 2, 3).collect()
+    fitted.clear()
+    search("a", grid | {"rate": [0.1, 0.2, 0.3]})
+    assert fitted == [1, 1, 1]
+    search("b")
+    assert fitted == [1, 1, 1, 2, 2, 2]
+
+
+def test_fingerprint(spark):
+    rows = [("a", 1), ("a", 1), (None, 2)]
+    table = lambda r: spark.createDataFrame(r, "id string, n int")
+    known = fingerprint(table(rows))
+    assert fingerprint(table(rows[::-1]).repartition(3)) == known
+    assert len({known, *(fingerprint(table(r)) for r in (rows[1:], [*rows[:2], ("", 2)], [*rows[:2], (None, 3)], []))}) == 5
+
+
+def test_shuffled_blocks_err_more_if_they_matter(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(400, 3))
+    rows = [(f"s{i}", float(a + 0.2 * b), float(a), float(b), 1.0) for i, (a, b, _) in enumerate(x)]
+    table = spark.createDataFrame(rows, "id string, label double, a double, b double, same double")
+    model = BoostedTrees([modeling.Member(rounds=30)]).fit(table, ["a", "b", "same"])
+    blocks = {"weak": ["b"], "constant": ["same"], "strong": ["a"], "absent": []}
+    out = {r.block: r for r in modeling.shuffled_errors(model, table, blocks, 3).collect()}
+    rmse = _rmse(*zip(*model.predict(table).select("label", "prediction").collect()))
+    assert all(r.rmse == pytest.approx(rmse) for r in out.values())
+    assert out["constant"].shuffled_rmse == out["absent"].shuffled_rmse == out["weak"].rmse
+    assert [b for b, r in sorted(out.items(), key=lambda o: o[1].rank)] == ["strong", "weak", "absent", "constant"]
+    # values from independent sessions: the error's variance is twice that of the shuffled part
+    assert out["strong"].shuffled_rmse == pytest.approx(np.sqrt(2) * x[:, 0].std(), rel=0.15)
+
+
+def test_importance_uses_the_ensemble_error(spark, small):
+    out = modeling.feature_importance(spark, small, n_bags=2, rounds=3, repeats=2).toPandas()
+    pred = modeling.bagging_ensemble(spark, small, n_bags=2, rounds=3).toPandas()
+    assert len(out) == 10 and out["rmse"].to_numpy() == pytest.approx(_rmse(pred["score"], pred["prediction"]))
+
+
 def test_bag_members_err_more_than_their_mean(spark, small):
     out = modeling.bag_member_errors(spark, small, n_bags=3, rounds=3).toPandas()
     assert sorted(out["member"]) == [1, 2, 3]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keytrace.llm.bpe import small_batches
 from keytrace.llm.graph import components
-from keytrace.llm.shared import join_groups, read_table, settle
+from keytrace.llm.shared import join_dealt, join_groups, read_table, settle
 
 MAX_BITS = 3
 SEED = 42
@@ -109,7 +109,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     homes = prints.select(value.alias("a"), F.explode(F.array(lower, -1 - upper)).alias("anchor"))
     visits = prints.select(value.alias("b"), F.explode(F.concat(near_lower, F.transform(near_upper, lambda x: -1 - x))).alias("anchor"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return homes.join(visits, "anchor").where(near).select("a", "b")
+    return join_dealt(homes, visits, "anchor").where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_
     rows = settle(fingerprints(docs, shingle_words, doc_id, text))
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(near_links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
-    prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints = join_dealt(prints, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = join_groups(prints.drop("first"), prints.groupBy("root").agg(F.min("first").alias("component_id")), ["root"])
     return join_groups(rows, groups.drop("root"), ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 

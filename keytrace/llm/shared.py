@@ -63,4 +63,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str =
     join. The further key, a hash of the others, makes it deal out a grouped table anew.
     """
     again = F.hash(*keys)
-    return rows.withColumn("_again", again).join(groups.withColumn("_again", again), [*keys, "_again"], how).drop("_again")
+    return join_dealt(rows.withColumn("_again", again), groups.withColumn("_again", again), [*keys, "_again"], how).drop("_again")
+
+
+def join_dealt(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """A join whose sides are both dealt out by key, for tables that grow with the corpus.
+
+    Left to itself, Spark sends out a side of up to ten megabytes. The driver has to build its
+    hash table, which takes many times that, so several such joins fill a small driver.
+    """
+    return left.join(right.hint("merge"), keys, how)

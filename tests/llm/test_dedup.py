@@ -58,6 +58,13 @@ def test_every_near_pair_is_found(spark):
     assert {tuple(r) for r in found.collect()} == want and len(want) > 300
 
 
+def test_near_copies_send_no_table_through_the_driver(spark):
+    found = dedup_simhash.near_duplicates(docs(spark, [(i, f"w{i} w{i % 3} w") for i in range(30)]))
+    assert found.count() == 30
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_groups_of_odd_texts(spark):
     long = " ".join(f"word{i}" for i in range(3000))
     rows = [(9, long), (4, long + " end"), (6, None), (2, ""), (3, "alone here now"), (3, "alone here now"), (None, long.upper())]

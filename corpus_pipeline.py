@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrace.llm import dedup_exact, dedup_simhash, dedup_substrings, packing, quality
-from keytrace.llm.shared import held_out, read_table, settle, shared_folder, tokenizer_file
+from keytrace.llm.shared import held_out, join_dealt, read_table, settle, shared_folder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
-# Ids of dropped documents that every task may get, some tens of MB.
-SENT_IDS = 1_000_000
+# Ids of dropped documents that every task may get. The driver needs some tens of MB to send them out.
+SENT_IDS = 100_000
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``, which are sent out if they are few enough and else joined by key."""
     dropped = settle(dropped.select("doc_id"))
     few = dropped.count() <= SENT_IDS
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(F.broadcast(dropped), "doc_id", "left_anti") if few else join_dealt(docs, dropped, "doc_id", "left_anti")
+    return left.select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keytrace.llm.bpe import small_batches
-from keytrace.llm.shared import join_groups, read_table, settle
+from keytrace.llm.shared import join_dealt, join_groups, read_table, settle
 
 GRAM = 32
 CHUNK = 1 << 20
@@ -276,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     sample = F.min(F.struct("text_hash", "start", "windows")).alias("at")
     distinct = found.groupBy("anchor", "digest").agg(sample, F.count("*").alias("copies"), F.first("count").alias("count"))
     wanted = distinct.groupBy("at.text_hash").agg(F.collect_list(F.struct("anchor", "digest", "copies", "count", "at.start", "at.windows")).alias("wanted"))
-    texts = keyed.select("text_hash", F.col("text").cast("binary").alias("text")).join(wanted, "text_hash").dropDuplicates(["text_hash"])
+    texts = join_dealt(keyed.select("text_hash", F.col("text").cast("binary").alias("text")), wanted, "text_hash").dropDuplicates(["text_hash"])
     shards = (F.col("w.count") / shard_segments).cast("int") + 1
     parts = texts.select("text", F.explode("wanted").alias("w")).select(
         "w.anchor", "w.digest", "w.copies", shards.alias("shards"), F.pmod("w.digest", shards).cast("long").alias("block"),
@@ -290,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     span = F.transform("runs", lambda run: F.struct((start + run["first"]).alias("a"), (start + run["last"] + length).alias("b")))
     covered = join_groups(found, runs, ["anchor", "digest"]).select("text_hash", span.alias("spans"))
     spans = covered.groupBy("text_hash").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-    left = _without(keyed.join(spans, "text_hash", "left"))
+    left = _without(join_dealt(keyed, spans, "text_hash", "left"))
     return left.select("doc_id", *[f"keep.{c}" for c in keep], "kept", "kept_text", "n_bytes", "n_removed", "n_spans")
 
 

@@ -74,6 +74,25 @@ def test_many_blocks_give_the_same_trees(spark, monkeypatch):
         assert (one.feature == other.feature).all() and (one.cut == other.cut).all() and np.allclose(one.value, other.value, atol=1e-12)
 
 
+def test_joint_tables_hold_the_sums_of_each_feature():
+    rng = np.random.default_rng(4)
+    bins = np.stack([rng.integers(0, n, 500) for n in (2, 32, 1, 3, 20, 2, 5)], 1).astype(np.uint8)
+    weights, rows, slots = rng.integers(-9, 9, (2, 400)).astype(float), rng.permutation(500)[:400], rng.integers(0, 3, 400)
+    want = np.zeros((3, 7, boosting.BINS, 2))
+    for w, row, slot in zip(weights.T, rows, slots):
+        want[slot, np.arange(7), bins[row]] += w
+    for pairs in (False, True):
+        tables = boosting.JointTables(bins, pairs)
+        assert (tables.sums(list(weights), rows, slots, 3) == want).all() and len(tables.codes) < 7
+
+
+def test_tens_of_thousands_of_sessions_need_no_exchange_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow_together", None)
+    df = spark.range(40_000).select(F.col("id").cast("string"), (F.col("id") % 7).cast("double").alias("label"), (F.col("id") % 7 > 3).cast("int").alias("a"))
+    model = BoostedTrees([Member(rounds=2, rate=1.0)]).fit(df, ["a"])
+    assert model.predict(df).where("abs(prediction - if(a = 1, 5, 1.5)) > 0.01").count() == 0
+
+
 def test_predictions_are_the_mean_of_members_and_survive_storage(spark):
     df, _, _ = sessions(spark)
     model = BoostedTrees([replace(m, rounds=60) for m in MEMBERS]).fit(df, ["a", "b", "c", "d"])

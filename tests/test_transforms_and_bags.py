@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keytrace.operators import stats as st
 from keytrace.operators import transforms as tr
+from keytrace.operators import vectorize as vz
 from keytrace.plans import bags, transform_jobs
 from tests.oracle import assert_same, duck
 
@@ -71,3 +72,15 @@ def test_key_clusters_laws(spark, small):
         d = {c: np.linalg.norm(x - m) for c, m in centres.items()}
         assert abs(d[row.cluster] - row.distance) < 1e-6 * max(1, row.distance)
         assert d[row.cluster] <= min(d.values()) + 1e-6
+
+
+def test_restarts_of_k_means_pass_over_few_partitions(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    seen, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    vectors = spark.range(0, 90, 1, 30).selectExpr("cast(id as string) id", "array(cast(id % 3 * 10 as double), cast(id % 2 as double)) counts")
+    centres, costs = vz.kmeans_centres(vectors, 6, [1, 2, 3, 4])
+    nearest = vz.distances_to_centres(vectors, centres).groupBy("id").min("distance").collect()
+    assert seen == [1] * 4 and len(costs) == 4
+    assert sum(r[1] ** 2 for r in nearest) <= min(costs) + 1e-9

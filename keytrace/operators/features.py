@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytrace.functions.text import count_char, trailing_chain_parity, trimmed_length
-from keytrace.operators.scan import CarrySpec, carry_before, order_span
-from keytrace.sources.cleaning import BLOCK, distinct_events
+from keytrace.operators.scan import CarrySpec, carry_before, order_extent
+from keytrace.sources.cleaning import BLOCK, deal_blocks, distinct_events, distinct_in_blocks
 
 STEP_COLUMNS = ("cursor_position", "word_count", "action_time")
 
@@ -90,13 +90,15 @@ def event_table(
 
     ``span`` is the (min, max) event_id of the log; it is computed when not given.
     """
-    ev = distinct_events(logs)
     if not (steps or words or single_q):
-        return ev
+        return distinct_events(logs)
+    *found, rows = order_extent(logs)
+    dealt = deal_blocks(logs, rows=rows)
+    ev = distinct_in_blocks(dealt)
     t = F.col("text_change")
     specs: dict[str, CarrySpec] = {}
     for c in steps:
-        specs[f"prev_{c}"] = CarrySpec(F.col(c).isNotNull(), F.col(c), F.lit(0))
+        specs[f"prev_{c}"] = CarrySpec(F.col(c).isNotNull(), F.col(c))
     if words:
         ev = ev.withColumns(
             {
@@ -130,8 +132,8 @@ def event_table(
             F.when(t.isNotNull() & (F.col("_p") == 0) & (F.col("_q") == 1), F.lit(1)).otherwise(F.lit(0)).cast("long"),
             init=1,
         )
-        specs["sq_seen"] = CarrySpec(t.isNotNull(), F.lit(1).cast("long"), F.lit(0).cast("long"))
-    ev = carry_before(ev, specs, span=span or order_span(logs), block=BLOCK)
+        specs["sq_seen"] = CarrySpec(t.isNotNull(), F.lit(1).cast("long"))
+    ev = carry_before(ev, specs, span=span or tuple(found), block=BLOCK, copies=None if words or single_q else dealt)
     out: dict[str, Column] = {}
     for c in steps:
         out[f"d_{c}"] = F.when(

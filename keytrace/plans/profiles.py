@@ -197,7 +197,7 @@ def cohort_traces(
     )
     ev = distinct_events(logs.join(F.broadcast(cohort), "id", "left_semi")).where(F.col(column).isNotNull())
     spec = {
-        "_prev": CarrySpec(F.lit(True), F.col(column), F.lit(0)),
+        "_prev": CarrySpec(F.lit(True), F.col(column)),
         "_seen": CarrySpec(F.lit(False), F.lit(0).cast("long"), F.lit(1).cast("long"), init=0),
     }
     out = carry_before(ev, spec, block=BLOCK)

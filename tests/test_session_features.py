@@ -1,5 +1,6 @@
 """Per-session feature blocks against reference SQL, golden cases and edge cases."""
 
+import math
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keytrace.operators import features as fb
 from keytrace.plans import session_features as sf
+from keytrace.sources import cleaning
 from tests.oracle import assert_same, duck
 
 FEATURE_JOBS = [
@@ -194,3 +196,14 @@ def test_results_ignore_row_order_and_partitioning(spark, small):
     a = fb.session_features(logs, [fb.cursor_block(), fb.single_q_block()])
     b = fb.session_features(logs.repartition(7).orderBy(F.rand(3)), [fb.cursor_block(), fb.single_q_block()])
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_large_logs_lie_in_more_partitions(spark, small, monkeypatch):
+    """The rows of a partition are bounded, however many the log has, and results stay the same."""
+    logs = sf.train_logs(spark, small)
+    blocks = lambda: [fb.cursor_block(), fb.word_count_block(), fb.activity_counts_block()]
+    before = sorted(fb.session_features(logs, blocks()).collect())
+    monkeypatch.setattr(cleaning, "EVENTS_PER_PARTITION", 300)
+    assert cleaning.distinct_events(logs).rdd.getNumPartitions() == math.ceil(logs.count() / 300) > 8
+    for a, b in zip(sorted(fb.session_features(logs, blocks()).collect()), before, strict=True):
+        assert a.id == b.id and list(a[1:]) == pytest.approx(list(b[1:]), rel=1e-12, nan_ok=True)

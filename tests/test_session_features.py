@@ -207,3 +207,16 @@ def test_large_logs_lie_in_more_partitions(spark, small, monkeypatch):
     assert cleaning.distinct_events(logs).rdd.getNumPartitions() == math.ceil(logs.count() / 300) > 8
     for a, b in zip(sorted(fb.session_features(logs, blocks()).collect()), before, strict=True):
         assert a.id == b.id and list(a[1:]) == pytest.approx(list(b[1:]), rel=1e-12, nan_ok=True)
+
+
+def test_clean_events_are_not_dealt_out_again(spark, small):
+    """Features of clean events need no further exchange of the events, and equal those of validated rows."""
+    blocks = lambda: [fb.cursor_block(), fb.single_q_block(), fb.word_length_block(5), fb.event_count_block()]
+    logs = sf.train_logs(spark, small)
+    clean = cleaning.clean_events(logs).cache()
+    assert clean.count() == cleaning.validate_logs(logs)[0].count()
+    for a, b in zip(sorted(fb.session_features(clean, blocks()).collect()),
+                    sorted(fb.session_features(cleaning.validate_logs(logs)[0], blocks()).collect()), strict=True):
+        assert a.id == b.id and list(a[1:]) == pytest.approx(list(b[1:]), rel=1e-12, nan_ok=True)
+    assert "Repartition" not in str(fb.event_table(clean, ("cursor_position",))._jdf.queryExecution().withCachedData())
+    clean.unpersist()

@@ -1,6 +1,7 @@
 """Transforms, token bags and clustering: reference SQL and their defining laws."""
 
 import math
+import statistics
 
 import numpy as np
 import pytest
@@ -84,3 +85,20 @@ def test_restarts_of_k_means_pass_over_few_partitions(spark, monkeypatch):
     nearest = vz.distances_to_centres(vectors, centres).groupBy("id").min("distance").collect()
     assert seen == [1] * 4 and len(costs) == 4
     assert sum(r[1] ** 2 for r in nearest) <= min(costs) + 1e-9
+
+
+def test_likelihood_of_every_lambda(spark):
+    """The likelihoods follow the definition, also where lambda is 0 or 2."""
+    values = [-2.0, -0.5, 0.0, 0.5, 1.0, 3.5, 3.5]
+    lams = [-1.0, 0.0, 0.5, 1.0, 2.0, 3.0]
+
+    def transformed(x, lam):
+        if x >= 0:
+            return math.log1p(x) if lam == 0 else ((x + 1) ** lam - 1) / lam
+        return -math.log1p(-x) if lam == 2 else -((1 - x) ** (2 - lam) - 1) / (2 - lam)
+
+    found = tr._loglik_table(spark.createDataFrame([(v,) for v in [*values, None]], "v double"), "v", lams)
+    for lam, got in found:
+        expected = -len(values) / 2 * math.log(statistics.pvariance([transformed(v, lam) for v in values]))
+        assert got == pytest.approx(expected + (lam - 1) * sum(math.copysign(math.log1p(abs(v)), v) for v in values))
+    assert [lam for lam, _ in found] == lams

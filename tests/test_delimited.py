@@ -7,6 +7,7 @@ import pytest
 
 from keytrace.sources.delimited import read_delimited
 from keytrace.sources.tables import LOG_NAMES, read_logs
+from tests.exchanges import moved_rows
 
 # made-up values that a careless reader would change
 VALUES = [None, "", " ", "a,b", 'say "hi"', '"', '""', "two\nlines", "\n", "\n\n,\n", "\r", "x\r\ny", "\\", "\\n", 'a\\"b', "NA", "null", "é … “q”", "00000001", "1e100000", "#", "'", " lead", "trail ", '",\n"']
@@ -44,3 +45,16 @@ def test_columns_are_bound_by_name(spark, tmp_path):
     rows = read_logs(spark, str(tmp_path), "csv").collect()
     assert len(rows) == 4 and {r.id for r in rows} == {"00000000", "00000001"}
     assert all(r.text_change == "a\nb" and r.word_count is None and r.event_id == 7 for r in rows)
+
+
+def test_only_records_shared_by_splits_are_moved(spark, tmp_path):
+    rows = [(str(i), "two\nlines" if i % 3 else "one") for i in range(3000)]
+    write(tmp_path / "a.csv", rows, ["n", "a"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        got = read_delimited(spark, str(tmp_path / "a.csv"))
+        assert sorted(map(tuple, got.collect()), key=lambda r: int(r[0])) == rows
+        assert moved_rows(got) < 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

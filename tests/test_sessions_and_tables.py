@@ -7,6 +7,7 @@ import pytest
 
 from keytrace.operators.compare import differing_rows
 from keytrace.operators.sessions import SessionFunction, largest_loss, longest_run, session_aggregate
+from tests.exchanges import moved_rows
 
 
 def plain(events, pause):
@@ -59,3 +60,12 @@ def test_differing_rows(spark, buckets):
     assert differing_rows(tables[0], tables[0].repartition(4), buckets).count() == 0
     with pytest.raises(ValueError):
         differing_rows(tables[0], tables[1].drop("n"))
+
+
+@pytest.mark.parametrize("sent_hashes", [0, 100])
+def test_only_differing_rows_are_compared(spark, sent_hashes):
+    table = spark.range(5000).selectExpr("id", "concat('t', id) AS t")
+    other = table.where("id != 7").unionByName(table.where("id = 9"))
+    found = differing_rows(table, other, 4, sent_hashes)
+    assert sorted(map(tuple, found.collect())) == [(7, "t7", 1, 0), (9, "t9", 1, 2)]
+    assert not sent_hashes or moved_rows(found) < 10
